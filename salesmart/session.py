@@ -2,23 +2,29 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
+log = logging.getLogger(__name__)
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
-    Read from the session's ``spark.checkpoint.dir``; the cluster configures it.
+    Read from the session's ``spark.checkpoint.dir``.  When the session has none,
+    a folder under the session's table warehouse (``spark.sql.warehouse.dir``,
+    shared storage on a cluster) is used and recorded in the session.
     """
     value = spark.conf.get(CHECKPOINT_KEY, None)
     if not value:
-        raise RuntimeError(
-            f"{CHECKPOINT_KEY} is not set; configure a shared folder for the session"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        value = f"{warehouse}/_salesmart_shared"
+        log.warning("%s is not set; using %s", CHECKPOINT_KEY, value)
+        spark.conf.set(CHECKPOINT_KEY, value)
     return value.rstrip("/")
 
 
