@@ -19,7 +19,23 @@ WHITESPACE_CLASS = (
     r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 )
 
-_STRIP_PATTERN = rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
+# The same characters as one string, for Spark's btrim (no regular expression).
+WHITESPACE_CHARS = "".join(
+    chr(c)
+    for c in (
+        *range(0x09, 0x0E),
+        *range(0x1C, 0x21),
+        0x85,
+        0xA0,
+        0x1680,
+        *range(0x2000, 0x200B),
+        0x2028,
+        0x2029,
+        0x202F,
+        0x205F,
+        0x3000,
+    )
+)
 
 # A label splits into runs of letters and runs of anything else.
 _RUN_PATTERN = r"(\p{L}+|[^\p{L}]+)"
@@ -31,7 +47,7 @@ def _col(c: str | Column) -> Column:
 
 def strip_ws(c: str | Column) -> Column:
     """Remove leading and trailing whitespace of any kind (tabs, no-break spaces...)."""
-    return F.regexp_replace(_col(c), _STRIP_PATTERN, "")
+    return F.btrim(_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def trim_spaces(c: str | Column) -> Column:

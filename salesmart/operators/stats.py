@@ -77,8 +77,9 @@ def histogram(values: DataFrame, col: str, bins: int = 60) -> DataFrame:
     range is widened by 0.5 on each side.  No rows when there are no values."""
     x = F.col(col).cast("double")
     vals = values.where(F.col(col).isNotNull()).select(x.alias("_x"))
-    bounds = vals.agg(F.min("_x").alias("_mn"), F.max("_x").alias("_mx"))
-    mn, mx = bounds.select("_mn").scalar(), bounds.select("_mx").scalar()
+    # One scalar subquery yields both bounds, so the input is scanned once for them.
+    bounds = vals.agg(F.struct(F.min("_x").alias("mn"), F.max("_x").alias("mx")).alias("_b")).scalar()
+    mn, mx = bounds.getField("mn"), bounds.getField("mx")
     lo = F.when(mn == mx, mn - 0.5).otherwise(mn)
     hi = F.when(mn == mx, mx + 0.5).otherwise(mx)
     wd = (hi - lo) / bins
