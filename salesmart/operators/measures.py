@@ -76,30 +76,60 @@ def base_measures_by_month(w: DataFrame, calendar: DataFrame) -> DataFrame:
     ).orderBy("year", "month")
 
 
-def time_measures_by_month(w: DataFrame, calendar: DataFrame) -> DataFrame:
-    monthly = w.where(F.col("order_date").isNotNull()).groupBy(_mi().alias("_mi")).agg(revenue().alias("_rev"))
-    m = _on_spine(month_spine(calendar), monthly).select(
-        "year", "month", "_mi", F.coalesce("_rev", F.lit(0)).cast(R_TYPE).alias("revenue")
-    )
-    by_mi = Window.orderBy("_mi")
-    ytd_w = Window.partitionBy("year").orderBy("_mi").rowsBetween(Window.unboundedPreceding, 0)
+# Slicers on the calendar apply after the time windows.
+DATE_SLICERS = ("year", "quarter")
+
+
+def time_measures(
+    w: DataFrame,
+    calendar: DataFrame,
+    by: Sequence[str] = (),
+    slicers: dict | None = None,
+) -> DataFrame:
+    """Revenue, prior year, YTD, prior-year YTD, growth and 3-month rolling sum per month.
+
+    ``by`` adds non-time attributes (one month series per value).  Slicers on
+    other attributes filter rows first; ``year`` and ``quarter`` slicers are
+    applied after the windows, so prior periods stay visible to them.
+    """
+    by = list(by)
+    slicers = dict(slicers or {})
+    date_slicers = {k: slicers.pop(k) for k in DATE_SLICERS if k in slicers}
+    rows = w.where(F.col("order_date").isNotNull() & slicer_filter(slicers))
+    monthly = rows.groupBy(*by, _mi().alias("_mi")).agg(revenue().alias("_rev"))
+    spine = month_spine(calendar)
+    if by:
+        # Every calendar month for every attribute value: the months between the
+        # spine's first and last, restricted to spine months by a bounded broadcast.
+        bounds = spine.agg(F.struct(F.min("_mi").alias("lo"), F.max("_mi").alias("hi"))).scalar()
+        grid = monthly.select(*by).distinct().select(
+            *by, F.explode(F.sequence(bounds.getField("lo"), bounds.getField("hi"))).alias("_mi")
+        )
+        grid = grid.join(F.broadcast(spine), "_mi")
+        # NULL is a value of an attribute here, so match it null-safely.
+        right = monthly.select(*[F.col(c).alias(f"_k_{c}") for c in by], F.col("_mi").alias("_k_mi"), "_rev")
+        cond = [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in by] + [F.col("_mi") == F.col("_k_mi")]
+        m = grid.join(right, cond, "left").select(*by, "year", "month", "_mi", "_rev")
+    else:
+        m = _on_spine(spine, monthly)
+    m = m.select(*by, "year", "month", "_mi", F.coalesce("_rev", F.lit(0)).cast(R_TYPE).alias("revenue"))
+    series = Window.partitionBy(*by).orderBy("_mi")
+    ytd_w = Window.partitionBy(*by, "year").orderBy("_mi").rowsBetween(Window.unboundedPreceding, 0)
     with_ytd = m.select("*", F.sum("revenue").over(ytd_w).cast(R_TYPE).alias("revenue_ytd"))
     r = F.col("revenue")
-    py = F.sum("revenue").over(by_mi.rangeBetween(-12, -12)).cast(R_TYPE)
-    prev = F.sum("revenue").over(by_mi.rangeBetween(-1, -1))
-    py_ytd = F.sum("revenue_ytd").over(by_mi.rangeBetween(-12, -12)).cast(R_TYPE)
-    rolling = F.sum("revenue").over(by_mi.rangeBetween(-2, 0)).cast(R_TYPE)
     out = with_ytd.select(
+        *by,
         "year",
         "month",
         "revenue",
-        py.alias("revenue_py"),
+        F.sum("revenue").over(series.rangeBetween(-12, -12)).cast(R_TYPE).alias("revenue_py"),
         "revenue_ytd",
-        py_ytd.alias("revenue_py_ytd"),
-        prev.alias("_prev"),
-        rolling.alias("revenue_rolling_3m"),
+        F.sum("revenue_ytd").over(series.rangeBetween(-12, -12)).cast(R_TYPE).alias("revenue_py_ytd"),
+        F.sum("revenue").over(series.rangeBetween(-1, -1)).alias("_prev"),
+        F.sum("revenue").over(series.rangeBetween(-2, 0)).cast(R_TYPE).alias("revenue_rolling_3m"),
     )
-    return out.select(
+    out = out.select(
+        *by,
         "year",
         "month",
         "revenue",
@@ -109,7 +139,17 @@ def time_measures_by_month(w: DataFrame, calendar: DataFrame) -> DataFrame:
         money.ratio(r - F.col("revenue_py"), F.col("revenue_py")).alias("yoy_growth"),
         money.ratio(r - F.col("_prev"), F.col("_prev")).alias("mom_growth"),
         "revenue_rolling_3m",
-    ).orderBy("year", "month")
+    )
+    quarter = F.floor((F.col("month") - 1) / 3) + 1
+    for name, values in date_slicers.items():
+        vals = list(values) if isinstance(values, (list, tuple, set, frozenset)) else [values]
+        out = out.where((F.col("year") if name == "year" else quarter).isin(vals))
+    return out.orderBy(*by, "year", "month")
+
+
+def time_measures_by_month(w: DataFrame, calendar: DataFrame) -> DataFrame:
+    """time_measures over all rows, one row per calendar month."""
+    return time_measures(w, calendar)
 
 
 def customer_flow_by_month(w: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -108,3 +108,19 @@ def test_eda_report_and_refresh(spark, small_root, tmp_path):
 def test_refresh_stops_at_first_failure(spark, tmp_path):
     status = reports.refresh_all(spark, str(tmp_path / "missing"), str(tmp_path / "out"))
     assert [r.status for r in status.orderBy("step").collect()] == ["failed", "skipped", "skipped", "skipped"]
+
+
+def test_time_measures_slicers_apply_after_windows(spark, odd_root):
+    s = StarSchema(spark, odd_root)
+    cal = s.raw("dim_date")
+    full = measures.time_measures(s.wide, cal, ["category"]).where(F.col("category") == "Books")
+    sliced = measures.time_measures(s.wide, cal, ["category"], {"year": 2024, "category": ["Books"]})
+    want = sorted(full.where("year = 2024").collect())
+    assert sorted(sliced.collect()) == want
+    # Prior-year values survive the year slicer.
+    assert all(r.revenue_py is not None for r in want)
+    overall = measures.time_measures(s.wide, cal)
+    by_cat = measures.time_measures(s.wide, cal, ["category"]).groupBy("year", "month").agg(F.sum("revenue").alias("r"))
+    got = {(r.year, r.month): r.r for r in by_cat.collect()}
+    for r in overall.collect():
+        assert got[(r.year, r.month)] == r.revenue
