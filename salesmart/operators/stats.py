@@ -39,7 +39,8 @@ def column_profile(w: DataFrame) -> DataFrame:
         t = field.dataType
         null = F.lit(None).cast(dbl)
         if isinstance(t, (StringType, BooleanType)):
-            parts = (F.count_distinct(c).cast("bigint"), null, null, null, null)
+            distinct = F.when(F.count(c) > 0, F.count_distinct(c)).cast("bigint")
+            parts = (distinct, null, null, null, null)
         elif isinstance(t, DateType):
             days = F.unix_date(c).cast(dbl)
             parts = (F.lit(None).cast("bigint"), F.avg(days), null, F.min(days), F.max(days))

@@ -22,7 +22,7 @@ _ORDER = (
 def _profile_row(c: str) -> str:
     n = "CAST(NULL AS DOUBLE)"
     if c in _TEXT:
-        return f"SELECT '{c}' AS column_name, count({c}) AS non_null, count(DISTINCT {c}) AS distinct_count, {n} AS mean, {n} AS std, {n} AS min_value, {n} AS max_value FROM w"
+        return f"SELECT '{c}' AS column_name, count({c}) AS non_null, CASE WHEN count({c}) > 0 THEN count(DISTINCT {c}) END AS distinct_count, {n} AS mean, {n} AS std, {n} AS min_value, {n} AS max_value FROM w"
     if c in _NUMBER:
         x = f"CAST({c} AS DOUBLE)"
         return f"SELECT '{c}', count({c}), CAST(NULL AS BIGINT), CAST(avg({c}) AS DOUBLE), stddev_samp({x}), CAST(min({c}) AS DOUBLE), CAST(max({c}) AS DOUBLE) FROM w"
