@@ -1,7 +1,13 @@
-"""Lazy access to the raw and cleaned star schema of one source folder.
+"""Lazy access to the star schema of one folder, raw or already cleaned.
 
-Jobs build everything from the five source tables in ``root``.  Nothing here
-runs a Spark job: each property is a lazily planned DataFrame.
+Jobs take a folder of ``<table>.parquet`` datasets.  It may hold the raw
+source tables, which are cleaned on the fly, or a warehouse written by
+``etl_warehouse_load``, whose stored clean tables are used as they are.  The
+two are told apart by the fact's columns (a stored fact carries ``is_valid``).
+Reading a warehouse skips the deduplication shuffle and lets year filters
+prune the fact's ``order_year`` folders.
+
+Nothing here runs a Spark job: each property is a lazily planned DataFrame.
 """
 
 from __future__ import annotations
@@ -12,7 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators import clean, star
-from salesmart.sources.tables import read_table
+from salesmart.sources.tables import FACT_SALES, read_table, table_path
+
+CLEAN_FACT_COLUMNS = (*FACT_SALES.fieldNames(), *clean.FACT_DERIVED)
+CLEAN_COLUMNS = {
+    "dim_customers": ("customer_id", "city", "tier", "age_group", "tier_rank"),
+    "dim_products": ("product_id", "category", "sub_category", "product_key"),
+    "dim_orders": ("order_id", "channel", "discount_pct", "status", "is_cancelled", "is_returned", "discount_tier"),
+    "dim_date": ("date", "month", "year", "quarter", "week", "day_name", "is_weekend", "date_str", "month_name", "quarter_label"),
+}
 
 
 class StarSchema:
@@ -23,25 +37,46 @@ class StarSchema:
     def raw(self, name: str, with_order: bool = False) -> DataFrame:
         return read_table(self.spark, self.root, name, with_order)
 
+    @cached_property
+    def is_warehouse(self) -> bool:
+        """True when the folder holds stored clean tables (reads only file metadata)."""
+        return "is_valid" in self.spark.read.parquet(table_path(self.root, "fact_sales")).columns
+
+    def _stored(self, name: str, columns) -> DataFrame:
+        return self.spark.read.parquet(table_path(self.root, name)).select(*columns)
+
     @cached_property
     def fact(self) -> DataFrame:
         """F: the clean sales fact."""
+        if self.is_warehouse:
+            stored = self.spark.read.parquet(table_path(self.root, "fact_sales"))
+            return stored.select(
+                *[F.col(c).cast(t) for c, t in zip(CLEAN_FACT_COLUMNS, _FACT_TYPES)]
+            )
         return clean.clean_fact(self.raw("fact_sales", with_order=True))
 
     @cached_property
     def customers(self) -> DataFrame:
+        if self.is_warehouse:
+            return self._stored("dim_customers", CLEAN_COLUMNS["dim_customers"])
         return clean.clean_customers(self.raw("dim_customers", with_order=True))
 
     @cached_property
     def products(self) -> DataFrame:
+        if self.is_warehouse:
+            return self._stored("dim_products", CLEAN_COLUMNS["dim_products"])
         return clean.clean_products(self.raw("dim_products", with_order=True))
 
     @cached_property
     def orders(self) -> DataFrame:
+        if self.is_warehouse:
+            return self._stored("dim_orders", CLEAN_COLUMNS["dim_orders"])
         return clean.clean_orders(self.raw("dim_orders"))
 
     @cached_property
     def calendar(self) -> DataFrame:
+        if self.is_warehouse:
+            return self._stored("dim_date", CLEAN_COLUMNS["dim_date"])
         return clean.enrich_calendar(self.raw("dim_date"))
 
     @cached_property
@@ -53,3 +88,14 @@ class StarSchema:
     def valid(self) -> DataFrame:
         """V: the valid rows of W."""
         return self.wide.where(F.col("is_valid"))
+
+
+_FACT_TYPES = (
+    *[f.dataType for f in FACT_SALES.fields],
+    "boolean",
+    "int",
+    "int",
+    "int",
+    "int",
+    "string",
+)
