@@ -1,20 +1,23 @@
 """Incremental ingestion of the sales fact and streaming monthly revenue.
 
 The raw fact is read as a Structured Streaming file source in load order.
-Each micro-batch goes through ``foreachBatch``:
-
-1. drop rows lacking a key, keep the earliest load per order_id inside the
-   batch (ingested_at, then stored position);
-2. drop orders already in the clean table (an anti join on order_id against
-   the batches committed before this one) - a kept row is never replaced;
-3. write the accepted rows, with the clean fact's derived columns, into the
-   table folder ``batch_id=<n>``, replacing that folder only;
-4. write a new snapshot of the monthly totals, ``batch_id=<n>``, from the
-   previous snapshot plus this batch's accepted rows.
-
-Writes are keyed by batch id and overwrite only their own folder, so a batch
-that reruns after a failure (Spark replays the same input for the same batch
-id from the checkpoint) produces the same files: no loss, no duplicates.
+
+* Rows lacking a key are dropped.
+* A streaming aggregation by order_id keeps, in the checkpointed state store,
+  the order's earliest load (ingested_at, then stored position) and the batch
+  times it was first and last seen.  Only orders first seen in the current
+  micro-batch are accepted; later loads of an order are dropped, so a kept row
+  is never replaced.  Each batch only looks up its own keys in the state,
+  whatever the size of the table.
+* ``foreachBatch`` derives the clean fact's columns, writes the accepted rows
+  into the table folder ``batch_id=<n>`` (replacing that folder only) and a new
+  snapshot of the monthly totals, ``batch_id=<n>``, from the previous snapshot
+  plus this batch.
+
+If a run stops after a batch's state was saved but before the batch was marked
+done, Spark reruns that batch from the previous state version with the same
+input, and the writes keyed by batch id replace what the first attempt wrote:
+no loss, no duplicates.
 """
 
 from __future__ import annotations
@@ -60,7 +63,7 @@ def earliest_per_order(rows: DataFrame) -> DataFrame:
     return keyed.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
-def _stored(spark: SparkSession, path: str, schema_df_cols: list[str]) -> DataFrame | None:
+def _stored(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
     except Exception as exc:  # the table does not exist before its first batch
@@ -70,7 +73,7 @@ def _stored(spark: SparkSession, path: str, schema_df_cols: list[str]) -> DataFr
 
 
 def accept(candidates: DataFrame, existing: DataFrame | None) -> DataFrame:
-    """Clean fact rows for the orders in ``candidates`` not yet in ``existing``."""
+    """Clean fact rows for the orders in ``candidates`` not yet in ``existing`` (a batch merge)."""
     first = earliest_per_order(candidates)
     if existing is not None:
         first = first.join(existing.select("order_id"), "order_id", "left_anti")
@@ -102,25 +105,6 @@ def merge_monthly(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
     )
 
 
-def process_batch(spark: SparkSession, paths: IngestPaths, rows: DataFrame, batch_id: int) -> int:
-    """Accept one batch of raw fact rows; returns how many rows were inserted."""
-    table = _stored(spark, paths.fact, FACT_COLUMNS)
-    before = table.where(F.col(BATCH) < batch_id) if table is not None else None
-    accepted = accept(rows, before)
-    out_dir = f"{paths.fact}/{BATCH}={batch_id}"
-    accepted.write.mode("overwrite").parquet(out_dir)
-    inserted = spark.read.parquet(out_dir)
-    snapshots = _stored(spark, paths.monthly, [])
-    previous = None
-    if snapshots is not None:
-        earlier = snapshots.where(F.col(BATCH) < batch_id)
-        latest = earlier.agg(F.max(BATCH)).scalar()
-        previous = earlier.where(F.col(BATCH) == latest).drop(BATCH)
-    merged = merge_monthly(previous, monthly_totals(inserted))
-    merged.write.mode("overwrite").parquet(f"{paths.monthly}/{BATCH}={batch_id}")
-    return inserted.count()
-
-
 def fact_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
     """The raw fact files of ``source_dir`` as a stream, oldest first, with stored positions."""
     stream = (
@@ -136,6 +120,47 @@ def fact_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parque
     )
 
 
+def first_loads(stream: DataFrame) -> DataFrame:
+    """Per order_id: its earliest load so far and the batch times it was first and last seen.
+
+    A streaming aggregation kept in the state store; run in update mode it emits
+    the orders a micro-batch touched.  ``current_timestamp()`` is the micro-batch's
+    own timestamp, recorded in the checkpoint, so ``_first_seen == _last_seen``
+    marks the orders whose first load arrived in this batch.
+    """
+    keyed = stream.dropna(subset=list(clean.FACT_KEYS)).withColumn("_seen", F.current_timestamp())
+    load_order = F.struct(F.col("ingested_at"), F.col(FILE_COL), F.col(ROW_COL))
+    row = F.struct(*[F.col(c) for c in FACT_SALES.fieldNames()])
+    return keyed.groupBy("order_id").agg(
+        F.min_by(row, load_order).alias("_row"),
+        F.min("_seen").alias("_first_seen"),
+        F.max("_seen").alias("_last_seen"),
+    )
+
+
+def new_in_batch(updates: DataFrame) -> DataFrame:
+    """The raw rows of orders whose first load arrived in this micro-batch."""
+    return updates.where(F.col("_first_seen") == F.col("_last_seen")).select("_row.*")
+
+
+def write_batch(spark: SparkSession, paths: IngestPaths, accepted: DataFrame, batch_id: int) -> int:
+    """Write one batch of accepted raw rows as clean fact rows and a new monthly snapshot."""
+    out_dir = f"{paths.fact}/{BATCH}={batch_id}"
+    clean.derive_fact_columns(accepted.select(*FACT_SALES.fieldNames())).select(*FACT_COLUMNS).write.mode(
+        "overwrite"
+    ).parquet(out_dir)
+    inserted = spark.read.parquet(out_dir)
+    snapshots = _stored(spark, paths.monthly)
+    previous = None
+    if snapshots is not None:
+        earlier = snapshots.where(F.col(BATCH) < batch_id)
+        latest = earlier.agg(F.max(BATCH)).scalar()
+        previous = earlier.where(F.col(BATCH) == latest).drop(BATCH)
+    merged = merge_monthly(previous, monthly_totals(inserted))
+    merged.write.mode("overwrite").parquet(f"{paths.monthly}/{BATCH}={batch_id}")
+    return inserted.count()
+
+
 def start_ingest(
     spark: SparkSession,
     source_dir: str,
@@ -145,9 +170,11 @@ def start_ingest(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start (or resume from its checkpoint) the ingestion stream."""
-    stream = fact_stream(spark, source_dir, file_glob, files_per_batch)
-    writer = stream.writeStream.foreachBatch(lambda df, bid: process_batch(spark, paths, df, bid)).option(
-        "checkpointLocation", paths.checkpoint
+    updates = first_loads(fact_stream(spark, source_dir, file_glob, files_per_batch))
+    writer = (
+        updates.writeStream.outputMode("update")
+        .foreachBatch(lambda df, bid: write_batch(spark, paths, new_in_batch(df), bid))
+        .option("checkpointLocation", paths.checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -24,7 +24,7 @@ def merge_by_order(spark: SparkSession, paths: IngestPaths, batch: DataFrame, ba
     ``batch`` carries the stored-position columns.  ``batch_id`` names the new
     folder and must be larger than every committed batch.
     """
-    table = _stored(spark, paths.fact, [])
+    table = _stored(spark, paths.fact)
     if table is not None:
         newest = table.agg(F.max(BATCH)).first()[0]
         batch_id = max(batch_id, (newest if newest is not None else -1) + 1)

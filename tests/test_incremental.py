@@ -36,6 +36,10 @@ def split_fact(spark, odd_root, tmp_path_factory):
     raw = read_table(spark, odd_root, "fact_sales")
     ordered = raw.orderBy("ingested_at", "order_id")
     ordered.repartitionByRange(5, "ingested_at").sortWithinPartitions("ingested_at").write.parquet(str(folder / "fact"))
+    # The file source takes files in modification order: make it the load order.
+    parts = sorted(glob.glob(str(folder / "fact" / "*.parquet")))
+    for i, part in enumerate(parts):
+        os.utime(part, (1_700_000_000 + i, 1_700_000_000 + i))
     return str(folder / "fact")
 
 
@@ -53,13 +57,13 @@ def test_ingest_survives_restart(spark, split_fact, tmp_path):
     source.mkdir()
     # First run sees two files, then stops.
     for p in parts[:2]:
-        shutil.copy(p, source)
+        shutil.copy2(p, source)
     paths = ingest.IngestPaths(str(tmp_path / "resumed"))
     ingest.start_ingest(spark, str(source), paths, "*.parquet").awaitTermination()
     first = ingest.read_clean_table(spark, paths).count()
     # The rest arrive; the second run resumes after the last committed batch.
     for p in parts[2:]:
-        shutil.copy(p, source)
+        shutil.copy2(p, source)
     ingest.start_ingest(spark, str(source), paths, "*.parquet").awaitTermination()
     resumed = sorted(ingest.read_clean_table(spark, paths).collect())
     assert first < len(resumed)
@@ -71,16 +75,18 @@ def test_ingest_survives_restart(spark, split_fact, tmp_path):
 
 def test_replayed_batch_is_idempotent(spark, split_fact, tmp_path):
     paths = ingest.IngestPaths(str(tmp_path / "t"))
-    rows = spark.read.parquet(split_fact).select(
-        "*", F.col("_metadata.file_path").alias("_src_file"), F.col("_metadata.row_index").alias("_src_row")
-    )
-    files = sorted(r[0] for r in rows.select("_src_file").distinct().collect())
-    for i, f in enumerate(files):
-        ingest.process_batch(spark, paths, rows.where(F.col("_src_file") == f), i)
+    ingest.start_ingest(spark, split_fact, paths, "*.parquet").awaitTermination()
     once = sorted(ingest.read_clean_table(spark, paths).collect())
     months_once = sorted(ingest.read_monthly(spark, paths).collect())
-    # A batch replayed after a crash rewrites only its own folder.
-    ingest.process_batch(spark, paths, rows.where(F.col("_src_file") == files[2]), 2)
+    # Simulate a stop after the last batch wrote its output but before it was marked done:
+    # the restarted query runs that batch again from the previous state.
+    commits = os.path.join(paths.checkpoint, "commits")
+    last = max(int(f) for f in os.listdir(commits) if f.isdigit())
+    for f in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, f)):
+            os.remove(os.path.join(commits, f))
+    ingest.start_ingest(spark, split_fact, paths, "*.parquet").awaitTermination()
+    assert os.path.exists(os.path.join(commits, str(last)))
     assert sorted(ingest.read_clean_table(spark, paths).collect()) == once
     assert sorted(ingest.read_monthly(spark, paths).collect()) == months_once
 
