@@ -22,6 +22,7 @@ from pyspark.sql.types import BooleanType, DateType, NumericType, StringType, Ti
 
 from salesmart.operators import ranking
 from salesmart.operators.clean import TIERS
+from salesmart.session import ensure_checkpoint_dir
 
 _AMOUNT = "total_amount"
 
@@ -77,7 +78,9 @@ def histogram(values: DataFrame, col: str, bins: int = 60) -> DataFrame:
     the last also closed on the right, empty bins kept.  When min equals max the
     range is widened by 0.5 on each side.  No rows when there are no values."""
     x = F.col(col).cast("double")
-    vals = values.where(F.col(col).isNotNull()).select(x.alias("_x"))
+    ensure_checkpoint_dir(values.sparkSession)
+    # Two passes (bounds, then bins) read one materialized column, not the input plan.
+    vals = values.where(F.col(col).isNotNull()).select(x.alias("_x")).checkpoint(eager=True)
     # One scalar subquery yields both bounds, so the input is scanned once for them.
     bounds = vals.agg(F.struct(F.min("_x").alias("mn"), F.max("_x").alias("mx")).alias("_b")).scalar()
     mn, mx = bounds.getField("mn"), bounds.getField("mx")
@@ -136,14 +139,22 @@ def correlation_matrix(w: DataFrame, cols: Sequence[str] = ("qty", "unit_price",
     return one.select(F.inline(F.array(*cells)))
 
 
-def _quartiles(w: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
-    return ranking.exact_quantiles(w, _AMOUNT, (0.25, 0.5, 0.75), ("q1", "median", "q3"), group_cols)
+def _quartiles(w: DataFrame, group_cols: Sequence[str] = (), materialize: bool = True) -> DataFrame:
+    return ranking.exact_quantiles(
+        w, _AMOUNT, (0.25, 0.5, 0.75), ("q1", "median", "q3"), group_cols, materialize=materialize
+    )
+
+
+def _materialized(df: DataFrame) -> DataFrame:
+    """Checkpoint a narrow projection that several passes read."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def tier_box_stats(w: DataFrame) -> DataFrame:
     """Box-plot statistics of order amount per known tier."""
-    rows = w.where(F.col("tier").isin(list(TIERS)) & _amount().isNotNull()).select("tier", _AMOUNT)
-    q = _quartiles(rows, ["tier"]).select(
+    rows = _materialized(w.where(F.col("tier").isin(list(TIERS)) & _amount().isNotNull()).select("tier", _AMOUNT))
+    q = _quartiles(rows, ["tier"], materialize=False).select(
         "tier", "q1", "median", "q3", (F.col("q3") - F.col("q1")).alias("_iqr")
     )
     lo = F.col("q1") - 1.5 * F.col("_iqr")
@@ -201,7 +212,8 @@ def _summary(w: DataFrame, fences: DataFrame) -> DataFrame:
 
 def outlier_summary(w: DataFrame, k: float = 1.5) -> DataFrame:
     """One row: quartiles, fences, outlier count, percent of all rows and revenue."""
-    return _summary(w, _fences(_quartiles(w.select(_AMOUNT)), k))
+    amounts = _materialized(w.select(_AMOUNT))
+    return _summary(amounts, _fences(_quartiles(amounts, materialize=False), k))
 
 
 def approx_outlier_summary(w: DataFrame, k: float = 1.5, accuracy: int = 10000) -> DataFrame:
