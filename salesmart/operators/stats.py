@@ -32,45 +32,70 @@ def _amount() -> Column:
 
 
 def column_profile(w: DataFrame) -> DataFrame:
-    """One row per column: non-NULL count, distinct count (text), mean/std/min/max (numbers, dates)."""
-    stats = []
-    dbl = "double"
+    """One row per column: non-NULL count, distinct count (text), mean/std/min/max (numbers, dates).
+
+    One pass: every row is exploded into narrow (column, text value, number)
+    triples and aggregated by (column, text value).  Text columns keep one
+    group per distinct value; numbers and dates carry no text value, so each
+    such column is a single group whose statistics combine map-side.  A second,
+    tiny aggregation per column gives the profile.
+    """
+    kinds = {}
+    triples = []
     for field in w.schema.fields:
         c = F.col(field.name)
         t = field.dataType
-        null = F.lit(None).cast(dbl)
         if isinstance(t, (StringType, BooleanType)):
-            distinct = F.when(F.count(c) > 0, F.count_distinct(c)).cast("bigint")
-            parts = (distinct, null, null, null, null)
+            kind, text_value, number = "text", c.cast("string"), F.lit(None).cast("double")
         elif isinstance(t, DateType):
-            days = F.unix_date(c).cast(dbl)
-            parts = (F.lit(None).cast("bigint"), F.avg(days), null, F.min(days), F.max(days))
+            kind, text_value, number = "date", F.lit(None).cast("string"), F.unix_date(c).cast("double")
         elif isinstance(t, TimestampType):
-            days = F.unix_micros(c).cast(dbl) / F.lit(86400e6)
-            parts = (F.lit(None).cast("bigint"), F.avg(days), null, F.min(days), F.max(days))
+            kind, text_value, number = "date", F.lit(None).cast("string"), F.unix_micros(c).cast("double") / F.lit(86400e6)
         elif isinstance(t, NumericType):
-            parts = (
-                F.lit(None).cast("bigint"),
-                F.avg(c).cast(dbl),
-                F.stddev_samp(c.cast(dbl)),
-                F.min(c).cast(dbl),
-                F.max(c).cast(dbl),
-            )
+            kind, text_value, number = "number", F.lit(None).cast("string"), c.cast("double")
         else:
-            parts = (F.lit(None).cast("bigint"), null, null, null, null)
-        stats.append(
-            F.struct(
-                F.lit(field.name).alias("column_name"),
-                F.count(c).alias("non_null"),
-                parts[0].alias("distinct_count"),
-                parts[1].alias("mean"),
-                parts[2].alias("std"),
-                parts[3].alias("min_value"),
-                parts[4].alias("max_value"),
-            )
+            kind, text_value, number = "other", F.lit(None).cast("string"), F.lit(None).cast("double")
+        kinds[field.name] = kind
+        present = c.isNotNull()
+        triples.append(
+            F.struct(F.lit(field.name).alias("c"), text_value.alias("t"), number.alias("x"), present.alias("p"))
         )
-    one_row = w.agg(F.array(*stats).alias("_s"))
-    return one_row.select(F.inline("_s"))
+    exploded = w.select(F.inline(F.array(*triples)))
+    per_value = exploded.groupBy("c", "t").agg(
+        F.count_if("p").alias("n"),
+        F.avg("x").alias("mean"),
+        F.stddev_samp("x").alias("std"),
+        F.min("x").alias("mn"),
+        F.max("x").alias("mx"),
+        F.sum(F.col("x")).alias("_sum"),
+    )
+    per_column = per_value.groupBy("c").agg(
+        F.sum("n").alias("non_null"),
+        F.count("t").alias("_distinct"),
+        F.max("mean").alias("mean"),
+        F.max("std").alias("std"),
+        F.max("mn").alias("min_value"),
+        F.max("mx").alias("max_value"),
+    )
+    # Every column gets a row, values or not: the schema's column list (a bounded broadcast).
+    names = w.sparkSession.createDataFrame(
+        [(name, kind, i) for i, (name, kind) in enumerate(kinds.items())], "c string, kind string, _ord int"
+    )
+    per_column = F.broadcast(names).join(per_column, "c", "left").fillna(0, subset=["non_null", "_distinct"])
+    kind = F.col("kind")
+    has = F.col("non_null") > 0
+    numeric = kind.isin("number", "date")
+    out = per_column.select(
+        "_ord",
+        F.col("c").alias("column_name"),
+        F.col("non_null").cast("bigint").alias("non_null"),
+        F.when((kind == "text") & has, F.col("_distinct")).cast("bigint").alias("distinct_count"),
+        F.when(numeric & has, F.col("mean")).alias("mean"),
+        F.when((kind == "number") & has, F.col("std")).alias("std"),
+        F.when(numeric & has, F.col("min_value")).alias("min_value"),
+        F.when(numeric & has, F.col("max_value")).alias("max_value"),
+    )
+    return out.orderBy("_ord").drop("_ord")
 
 
 def histogram(values: DataFrame, col: str, bins: int = 60) -> DataFrame:
