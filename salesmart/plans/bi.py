@@ -20,6 +20,16 @@ def time_measures_by_month(spark: SparkSession, root: str) -> DataFrame:
     return measures.time_measures_by_month(s.wide, s.raw("dim_date"))
 
 
+def time_measures_by_category(spark: SparkSession, root: str, slicers: dict | None = None) -> DataFrame:
+    """Time-intelligence revenue measures per product category and calendar month.
+
+    Year and quarter slicers apply after the windows, so prior-year and YTD
+    values still see the months before the slice.
+    """
+    s = StarSchema(spark, root)
+    return measures.time_measures(s.wide, s.raw("dim_date"), ["category"], slicers)
+
+
 def customer_flow_by_month(spark: SparkSession, root: str) -> DataFrame:
     s = StarSchema(spark, root)
     return measures.customer_flow_by_month(s.wide, s.raw("dim_date"))
