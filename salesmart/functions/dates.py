@@ -10,10 +10,6 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def month_index(d: str | Column) -> Column:
-    """year x 12 + month: consecutive integers for consecutive calendar months."""
-    d = _col(d)
-    return F.year(d) * 12 + F.month(d)
 
 
 def iso_week(d: str | Column) -> Column:

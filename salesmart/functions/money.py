@@ -49,8 +49,6 @@ def discount_amount(
     return (gross_amount(qty, price) * dec(discount)) * _hundredth()
 
 
-def zero_if_null(c: Column) -> Column:
-    return F.coalesce(c, F.lit(0))
 
 
 def round_half_away(c: str | Column, places: int) -> Column:
@@ -91,11 +89,6 @@ def yoy_pct(cur: Column, prev: Column, places: int = 2) -> Column:
     return rounded_pct(cur - prev, prev, places)
 
 
-def yoy_pct_double(cur: Column, prev: Column, places: int = 2) -> Column:
-    """yoy_pct for double-valued measures such as means."""
-    return F.round(
-        F.try_divide((cur - prev) * F.lit(100.0), F.when(prev != 0, prev)), places
-    ).cast("double")
 
 
 def exact_mean(total: Column, count: Column, places: int) -> Column:

@@ -1,9 +1,8 @@
 """Text cleaning expressions.
 
-Two cleaning styles exist side by side in the warehouse:
-
-* the load ("ETL") style strips whitespace of any kind and title-cases labels;
-* the staging ("ELT") style trims plain spaces only and keeps case.
+Two cleaning styles exist side by side in the warehouse: the load style
+strips whitespace of any kind and title-cases labels (here); the staging style
+trims plain spaces only and keeps case (Spark SQL ``trim`` in the view files).
 """
 
 from __future__ import annotations
@@ -50,9 +49,6 @@ def strip_ws(c: str | Column) -> Column:
     return F.btrim(_col(c), F.lit(WHITESPACE_CHARS))
 
 
-def trim_spaces(c: str | Column) -> Column:
-    """Remove leading and trailing U+0020 only; tabs and other whitespace stay."""
-    return F.trim(_col(c))
 
 
 def title_case(c: str | Column) -> Column:
