@@ -70,3 +70,15 @@ def test_csv_export_round_trip(spark, odd_root, tmp_path):
     assert header == ",".join(SCHEMAS["dim_date"].fieldNames())
     booleans = spark.read.text(f"{out}/dim_date").where(F.col("value").contains(",True") | F.col("value").contains(",False"))
     assert booleans.count() == 1096
+
+
+def test_csv_quotes_awkward_text(spark, tmp_path):
+    # Made-up labels holding a comma, a quote and a line break.
+    rows = [("P1", 'Books, "rare"', "line\nbreak"), ("P2", None, ""), ("P3", " padded ", "x")]
+    df = spark.createDataFrame(rows, SCHEMAS["dim_products"])
+    path = str(tmp_path / "p")
+    raw.write_csv(df, path)
+    text = "".join(r.value + "\n" for r in spark.read.text(path).collect())
+    assert '"Books, ""rare"""' in text
+    back = raw.read_csv(spark, path, SCHEMAS["dim_products"])
+    assert sorted(back.collect(), key=lambda r: r.product_id) == sorted(df.collect(), key=lambda r: r.product_id)
