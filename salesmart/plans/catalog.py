@@ -10,13 +10,14 @@ _MODULES = (etl, sql_queries, elt, eda, kpi, bi, reports, incremental)
 
 
 def jobs() -> dict:
-    """Public functions of the job modules whose first two parameters are (spark, root)."""
+    """Public functions of the job modules taking (spark, root) and nothing else required."""
     found = {}
     for module in _MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "root"]:
+            params = list(inspect.signature(fn).parameters.values())
+            runnable = all(p.default is not inspect.Parameter.empty for p in params[2:])
+            if [p.name for p in params[:2]] == ["spark", "root"] and runnable:
                 found[name] = fn
     return found
