@@ -16,8 +16,12 @@ def _trend(growth: Column) -> Column:
     return F.when(growth > 0, "up").when(growth < 0, "down").when(growth == 0, "flat")
 
 
-def executive_summary(w: DataFrame, year: int = 2024) -> DataFrame:
-    """Revenue, orders and AOV of ``year`` against the year before, with growth and trend."""
+def executive_summary(w: DataFrame, year: int = 2024, ytd_target=None) -> DataFrame:
+    """Revenue, orders and AOV of ``year`` against the year before, with growth and trend.
+
+    With ``ytd_target`` (the caller's revenue target for the year) two columns
+    are added: ``ytd_target`` and ``ytd_vs_target``, revenue over target.
+    """
     rows = w.where(F.col("order_year").isin(year, year - 1))
     cur, prev = F.col("order_year") == year, F.col("order_year") == year - 1
     r = money.recomputed_revenue()
@@ -37,7 +41,7 @@ def executive_summary(w: DataFrame, year: int = 2024) -> DataFrame:
         money.ratio(c("orders") - c("orders_py"), c("orders_py")).alias("orders_growth"),
         money.ratio(c("aov") - c("aov_py"), c("aov_py")).alias("aov_growth"),
     )
-    return out.select(
+    summary = out.select(
         "revenue",
         "revenue_py",
         "revenue_growth",
@@ -51,6 +55,10 @@ def executive_summary(w: DataFrame, year: int = 2024) -> DataFrame:
         "aov_growth",
         _trend(c("aov_growth")).alias("aov_trend"),
     )
+    if ytd_target is None:
+        return summary
+    target = F.lit(ytd_target).cast(R_TYPE)
+    return summary.select("*", target.alias("ytd_target"), money.ratio(c("revenue"), target).alias("ytd_vs_target"))
 
 
 def customer_table(w: DataFrame) -> DataFrame:

@@ -124,3 +124,13 @@ def test_time_measures_slicers_apply_after_windows(spark, odd_root):
     got = {(r.year, r.month): r.r for r in by_cat.collect()}
     for r in overall.collect():
         assert got[(r.year, r.month)] == r.revenue
+
+
+def test_executive_summary_against_target(spark, mid_root):
+    from salesmart.operators import dashboards
+
+    w = StarSchema(spark, mid_root).wide
+    plain = dashboards.executive_summary(w, 2024).first()
+    with_target = dashboards.executive_summary(w, 2024, ytd_target=1_000_000).first()
+    assert with_target.ytd_vs_target == pytest.approx(float(plain.revenue) / 1_000_000)
+    assert plain.revenue_trend in ("up", "down", "flat")
