@@ -18,15 +18,26 @@ PRODUCT_COLS = ("category", "sub_category", "product_key")
 ORDER_COLS = ("channel", "discount_pct", "status", "is_cancelled", "is_returned", "discount_tier")
 
 
-def star_join(fact: DataFrame, customers: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame:
+def star_join(
+    fact: DataFrame,
+    customers: DataFrame | None,
+    products: DataFrame | None,
+    orders: DataFrame,
+) -> DataFrame:
     """W: every fact row, once per matching order row, with dimension attributes.
 
     Facts without a match keep one row with that dimension's columns NULL.
+    Clean customers and products hold one row per key, so leaving either out
+    (``None``) keeps exactly the same rows, without its shuffle; the orders
+    dimension may repeat a key and is always joined.
     """
     fact_cols = list(fact.columns)
-    w = (
-        fact.join(orders.select("order_id", *ORDER_COLS), "order_id", "left")
-        .join(customers.select("customer_id", *CUSTOMER_COLS), "customer_id", "left")
-        .join(products.select("product_id", *PRODUCT_COLS), "product_id", "left")
-    )
-    return w.select(*fact_cols, *CUSTOMER_COLS, *PRODUCT_COLS, *ORDER_COLS)
+    w = fact.join(orders.select("order_id", *ORDER_COLS), "order_id", "left")
+    cols = list(fact_cols)
+    if customers is not None:
+        w = w.join(customers.select("customer_id", *CUSTOMER_COLS), "customer_id", "left")
+        cols += CUSTOMER_COLS
+    if products is not None:
+        w = w.join(products.select("product_id", *PRODUCT_COLS), "product_id", "left")
+        cols += PRODUCT_COLS
+    return w.select(*cols, *ORDER_COLS)

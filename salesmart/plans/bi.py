@@ -12,12 +12,12 @@ from salesmart.plans.tables import StarSchema
 
 def base_measures_by_month(spark: SparkSession, root: str) -> DataFrame:
     s = StarSchema(spark, root)
-    return measures.base_measures_by_month(s.wide, s.raw("dim_date"))
+    return measures.base_measures_by_month(s.joined(), s.raw("dim_date"))
 
 
 def time_measures_by_month(spark: SparkSession, root: str) -> DataFrame:
     s = StarSchema(spark, root)
-    return measures.time_measures_by_month(s.wide, s.raw("dim_date"))
+    return measures.time_measures_by_month(s.joined(), s.raw("dim_date"))
 
 
 def time_measures_by_category(spark: SparkSession, root: str, slicers: dict | None = None) -> DataFrame:
@@ -27,37 +27,37 @@ def time_measures_by_category(spark: SparkSession, root: str, slicers: dict | No
     values still see the months before the slice.
     """
     s = StarSchema(spark, root)
-    return measures.time_measures(s.wide, s.raw("dim_date"), ["category"], slicers)
+    return measures.time_measures(s.joined(products=True), s.raw("dim_date"), ["category"], slicers)
 
 
 def customer_flow_by_month(spark: SparkSession, root: str) -> DataFrame:
     s = StarSchema(spark, root)
-    return measures.customer_flow_by_month(s.wide, s.raw("dim_date"))
+    return measures.customer_flow_by_month(s.joined(), s.raw("dim_date"))
 
 
 def repeat_rate_by_month(spark: SparkSession, root: str) -> DataFrame:
     s = StarSchema(spark, root)
-    return measures.repeat_rate_by_month(s.wide, s.raw("dim_date"))
+    return measures.repeat_rate_by_month(s.joined(), s.raw("dim_date"))
 
 
 def category_revenue_share(spark: SparkSession, root: str) -> DataFrame:
-    return measures.category_revenue_share(StarSchema(spark, root).wide)
+    return measures.category_revenue_share(StarSchema(spark, root).joined(products=True))
 
 
 def subcategory_rank(spark: SparkSession, root: str) -> DataFrame:
-    return measures.subcategory_rank(StarSchema(spark, root).wide)
+    return measures.subcategory_rank(StarSchema(spark, root).joined(products=True))
 
 
 def revenue_contribution(spark: SparkSession, root: str) -> DataFrame:
-    return measures.revenue_contribution(StarSchema(spark, root).wide)
+    return measures.revenue_contribution(StarSchema(spark, root).joined(products=True))
 
 
 def status_rate_measures(spark: SparkSession, root: str) -> DataFrame:
-    return measures.status_rate_measures(StarSchema(spark, root).wide)
+    return measures.status_rate_measures(StarSchema(spark, root).joined())
 
 
 def discount_measures(spark: SparkSession, root: str) -> DataFrame:
-    return measures.discount_measures(StarSchema(spark, root).wide)
+    return measures.discount_measures(StarSchema(spark, root).joined(products=True))
 
 
 def slice_measures(
@@ -72,20 +72,20 @@ def slice_measures(
 
 
 def executive_summary(spark: SparkSession, root: str, year: int = 2024) -> DataFrame:
-    return dashboards.executive_summary(StarSchema(spark, root).wide, year)
+    return dashboards.executive_summary(StarSchema(spark, root).joined(), year)
 
 
 def customer_table(spark: SparkSession, root: str) -> DataFrame:
-    return dashboards.customer_table(StarSchema(spark, root).wide)
+    return dashboards.customer_table(StarSchema(spark, root).joined())
 
 
 def category_matrix(spark: SparkSession, root: str) -> DataFrame:
-    return dashboards.category_matrix(StarSchema(spark, root).wide)
+    return dashboards.category_matrix(StarSchema(spark, root).joined(products=True))
 
 
 def discount_waterfall(spark: SparkSession, root: str) -> DataFrame:
-    return dashboards.discount_waterfall(StarSchema(spark, root).wide)
+    return dashboards.discount_waterfall(StarSchema(spark, root).joined())
 
 
 def time_drilldown(spark: SparkSession, root: str) -> DataFrame:
-    return dashboards.time_drilldown(StarSchema(spark, root).wide)
+    return dashboards.time_drilldown(StarSchema(spark, root).joined())

@@ -8,12 +8,13 @@ from salesmart.operators import stats
 from salesmart.plans.tables import StarSchema
 
 
-def _w(spark: SparkSession, root: str) -> DataFrame:
-    return StarSchema(spark, root).wide
+def _w(spark: SparkSession, root: str, customers: bool = False, products: bool = False) -> DataFrame:
+    """W with the orders dimension, and customers or products only where a chart reads them."""
+    return StarSchema(spark, root).joined(customers, products)
 
 
 def column_profile(spark: SparkSession, root: str) -> DataFrame:
-    return stats.column_profile(_w(spark, root))
+    return stats.column_profile(StarSchema(spark, root).wide)
 
 
 def amount_histogram(spark: SparkSession, root: str, bins: int = 60) -> DataFrame:
@@ -29,11 +30,11 @@ def monthly_trend(spark: SparkSession, root: str) -> DataFrame:
 
 
 def category_mix(spark: SparkSession, root: str) -> DataFrame:
-    return stats.category_mix(_w(spark, root))
+    return stats.category_mix(_w(spark, root, products=True))
 
 
 def city_tier_matrix(spark: SparkSession, root: str) -> DataFrame:
-    return stats.city_tier_matrix(_w(spark, root))
+    return stats.city_tier_matrix(_w(spark, root, customers=True))
 
 
 def channel_status_matrix(spark: SparkSession, root: str) -> DataFrame:
@@ -45,19 +46,19 @@ def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tier_box_stats(spark: SparkSession, root: str) -> DataFrame:
-    return stats.tier_box_stats(_w(spark, root))
+    return stats.tier_box_stats(_w(spark, root, customers=True))
 
 
 def category_year_matrix(spark: SparkSession, root: str) -> DataFrame:
-    return stats.category_year_matrix(_w(spark, root))
+    return stats.category_year_matrix(_w(spark, root, products=True))
 
 
 def age_group_summary(spark: SparkSession, root: str) -> DataFrame:
-    return stats.age_group_summary(_w(spark, root))
+    return stats.age_group_summary(_w(spark, root, customers=True))
 
 
 def iqr_outliers(spark: SparkSession, root: str, k: float = 1.5) -> DataFrame:
-    return stats.iqr_outliers(_w(spark, root), k)
+    return stats.iqr_outliers(StarSchema(spark, root).wide, k)
 
 
 def outlier_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -10,8 +10,9 @@ from salesmart.operators import kpis
 from salesmart.plans.tables import StarSchema
 
 
-def _v(spark: SparkSession, root: str) -> DataFrame:
-    return StarSchema(spark, root).valid
+def _v(spark: SparkSession, root: str, products: bool = False) -> DataFrame:
+    """V with the orders dimension, and products only where a KPI reads them."""
+    return StarSchema(spark, root).valid_joined(products=products)
 
 
 def kpi_revenue(spark: SparkSession, root: str, cy: int = 2024, py: int = 2023) -> DataFrame:
@@ -59,7 +60,7 @@ def kpi_repeat_purchase(spark: SparkSession, root: str) -> DataFrame:
 
 
 def kpi_category_share(spark: SparkSession, root: str, cy: int = 2024) -> DataFrame:
-    return kpis.kpi_category_share(_v(spark, root), cy)
+    return kpis.kpi_category_share(_v(spark, root, products=True), cy)
 
 
 def kpi_units_per_order(spark: SparkSession, root: str, cy: int = 2024) -> DataFrame:
@@ -67,7 +68,7 @@ def kpi_units_per_order(spark: SparkSession, root: str, cy: int = 2024) -> DataF
 
 
 def kpi_top_subcategories(spark: SparkSession, root: str, cy: int = 2024, k: int = 3) -> DataFrame:
-    return kpis.kpi_top_subcategories(_v(spark, root), cy, k)
+    return kpis.kpi_top_subcategories(_v(spark, root, products=True), cy, k)
 
 
 def kpi_discount_levels(

@@ -89,6 +89,23 @@ class StarSchema:
         """V: the valid rows of W."""
         return self.wide.where(F.col("is_valid"))
 
+    def joined(self, customers: bool = False, products: bool = False) -> DataFrame:
+        """W restricted to the dimensions a query reads: the same rows, fewer joins.
+
+        The orders dimension is always joined (its repeated keys multiply rows);
+        customer and product attributes only when asked for.
+        """
+        return star.star_join(
+            self.fact,
+            self.customers if customers else None,
+            self.products if products else None,
+            self.orders,
+        )
+
+    def valid_joined(self, customers: bool = False, products: bool = False) -> DataFrame:
+        """V restricted to the dimensions a query reads."""
+        return self.joined(customers, products).where(F.col("is_valid"))
+
 
 _FACT_TYPES = (
     *[f.dataType for f in FACT_SALES.fields],
