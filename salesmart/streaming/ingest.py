@@ -24,6 +24,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -63,11 +64,15 @@ def earliest_per_order(rows: DataFrame) -> DataFrame:
     return keyed.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
+_MISSING_TABLE = {"PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"}
+
+
 def _stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None before its first batch was written."""
     try:
         return spark.read.parquet(path)
-    except Exception as exc:  # the table does not exist before its first batch
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+    except AnalysisException as exc:
+        if exc.getCondition() in _MISSING_TABLE:
             return None
         raise
 
