@@ -27,3 +27,16 @@ def test_no_python_in_plan(spark, small_root, name):
     df = jobs()[name](spark, small_root)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert not any(node in plan for node in PYTHON_NODES), name
+
+
+def _scans(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_kpis_skip_the_customer_join(spark, small_root):
+    from salesmart.plans import eda, kpi
+
+    assert "dim_customers.parquet" not in _scans(kpi.kpi_revenue(spark, small_root))
+    assert "dim_products.parquet" not in _scans(kpi.kpi_revenue(spark, small_root))
+    assert "dim_products.parquet" in _scans(kpi.kpi_category_share(spark, small_root))
+    assert "dim_customers.parquet" in _scans(eda.city_tier_matrix(spark, small_root))
