@@ -27,33 +27,13 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.components import components, stored
 from salesmart.llm.repeats import NO_ID
-from salesmart.llm.text import LOWER_VALUES, blocks, flat_bytes, mix, part_hashes, prefix_sums, ranges, word_bounds
+from salesmart.llm.shingles import counted_shingles
+from salesmart.llm.text import blocks, flat_bytes, mix
 
 CHUNKS, CHUNK = 9, 4
 _orders = np.random.default_rng(7).integers(0, 2**63, CHUNKS * CHUNK, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def shingles(data: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingle hashes, text by text, and where each text's begin.
-
-    A text with fewer words than ``size`` has its whole sequence as one shingle.
-    """
-    starts, ends, edges = word_bounds(data, bounds)
-    words = prefix_sums(part_hashes(prefix_sums(LOWER_VALUES[data]), starts, ends))
-    count = np.diff(edges)
-    number = np.where(count > 0, np.maximum(count - size + 1, 1), 0)
-    first = ranges(edges[:-1], number)
-    text = np.repeat(np.arange(len(count)), number)
-    hashes = part_hashes(words, first, np.minimum(first + size, edges[1:][text]))
-    order = np.argsort(mix(hashes + text.astype(np.uint64)))
-    hashes, text = hashes[order], text[order]
-    new = np.ones(len(text), bool)
-    new[1:] = (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1])
-    hashes, text = hashes[new], text[new]
-    order = np.argsort(text, kind="stable")
-    return hashes[order], np.searchsorted(text[order], np.arange(len(bounds)))
-
-
 def index_keys(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     """A row of chunk keys for each set; no set is empty."""
     values = np.empty((len(first), CHUNKS * CHUNK), np.uint64)
@@ -71,7 +51,7 @@ def index_keys(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 def _sign(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches):
-        hashes, bounds = shingles(*flat_bytes(block.column("text")), size)
+        hashes, _, bounds = counted_shingles(*flat_bytes(block.column("text")), size)
         count = np.diff(bounds)
         full = np.flatnonzero(count)
         content, keys = np.zeros(len(count), np.uint64), np.zeros(0, np.uint64)
@@ -88,8 +68,8 @@ def _sign(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def _confirm(size: int, percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The pairs whose sets have at least ``percent`` of their union in common."""
     for block in blocks(batches):
-        one, one_bounds = shingles(*flat_bytes(block.column("text")), size)
-        two, two_bounds = shingles(*flat_bytes(block.column("other")), size)
+        one, _, one_bounds = counted_shingles(*flat_bytes(block.column("text")), size)
+        two, _, two_bounds = counted_shingles(*flat_bytes(block.column("other")), size)
         ones, twos = np.diff(one_bounds), np.diff(two_bounds)
         pair = np.concatenate([np.repeat(np.arange(len(x)), x) for x in (ones, twos)])
         hashes = np.concatenate([one, two])
