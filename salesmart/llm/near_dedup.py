@@ -11,8 +11,9 @@ key.  At a similarity of 0.8 a pair shares none with a probability of 2e-7.
 Candidates are then confirmed on the full shingle sets.  Documents with equal sets are
 one class and are compared once.  Within a key, members are first compared with its
 smallest member only; once these links have made components, pairs of one key in
-different components are compared too.  That loses no connection, and a group of many
-copies costs a few comparisons for each copy.
+different components are compared too.  A document can't be linked if more than a fifth of
+its shingles occur in no other candidate; what is left of both sets bounds their
+intersection and rules most other pairs out, without losing a link.
 """
 
 from __future__ import annotations
@@ -80,6 +81,14 @@ def _confirm(size: int, percent: int, batches: Iterator[pa.RecordBatch]) -> Iter
         yield block.select(["high", "low"]).filter(pa.array(near & (ones > 0)))
 
 
+def _elements(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each shingle of each document."""
+    for block in blocks(batches):
+        hashes, _, bounds = counted_shingles(*flat_bytes(block.column("text")), size)
+        doc = np.repeat(block.column("doc").to_numpy(), np.diff(bounds))
+        yield pa.RecordBatch.from_arrays([pa.array(doc), pa.array(hashes.view(np.int64))], ["doc", "element"])
+
+
 def near_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """For each document: doc_id, n_shingles, component_id (the smallest id it is linked with) and kept.
 
@@ -103,16 +112,28 @@ def near_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     roots = components(links)
     placed = members.join(roots, F.col("head") == F.col("node"), "left").select("key", "head", F.coalesce("root", "head").alias("root"))
     split = placed.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")
-    apart = stored(placed.join(split.select("key"), "key"))
-    pairs = apart.alias("a").join(apart.alias("b"), (F.col("a.key") == F.col("b.key")) & (F.col("a.root") != F.col("b.root")) & (F.col("a.head") > F.col("b.head")))
+    apart = placed.join(split.select("key"), "key")
+    known = texts.join(apart.select(F.col("head").alias("doc")).distinct(), "doc").mapInArrow(partial(_elements, size), "doc long, element long")
+    seen = known.groupBy("element").agg(F.min("doc").alias("head"), F.count("*").alias("n"))
+    own = seen.where("n = 1").groupBy("head").agg(F.count("*").alias("own"))
+    sizes = classes.groupBy("head").agg(F.max("n_shingles").alias("size")).join(own, "head", "left").fillna(0, ["own"])
+    sizes = sizes.select("head", "size", (F.col("size") - F.col("own")).alias("common"))  # no intersection is larger
+    apart = stored(apart.join(sizes.where(100 * F.col("common") >= percent * F.col("size")), "head"))
+    pairs = apart.alias("a").join(
+        apart.alias("b"),
+        (F.col("a.key") == F.col("b.key"))
+        & (F.col("a.root") != F.col("b.root"))
+        & (F.col("a.head") > F.col("b.head"))
+        & ((100 + percent) * F.least("a.common", "b.common") >= percent * (F.col("a.size") + F.col("b.size"))),
+    )
     compared = members.where("head > low").select(F.col("head").alias("high"), "low").distinct()
     pairs = pairs.select(F.col("a.head").alias("high"), F.col("b.head").alias("low")).distinct().join(compared, ["high", "low"], "left_anti")
     roots = components(links.union(confirmed(pairs)))
 
     heads = classes.drop("keys").join(roots, F.col("head") == F.col("node"), "left").select("content", "n_shingles", F.coalesce("root", "head").alias("root"))
     found = signed.drop("keys").join(heads, ["content", "n_shingles"], "left").withColumn("root", F.coalesce("root", "doc"))
-    known = lambda x: F.nullif(F.col(x), F.lit(NO_ID))
-    return found.select(known("doc").alias("doc_id"), "n_shingles", known("root").alias("component_id"), (F.col("doc") == F.col("root")).alias("kept"))
+    given = lambda x: F.nullif(F.col(x), F.lit(NO_ID))
+    return found.select(given("doc").alias("doc_id"), "n_shingles", given("root").alias("component_id"), (F.col("doc") == F.col("root")).alias("kept"))
 
 
 def drop_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
