@@ -23,7 +23,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.components import components, stored
@@ -100,34 +100,36 @@ def near_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     signed = stored(texts.mapInArrow(partial(_sign, size), "doc long, n_shingles long, content long, keys array<long>"))
     classes = signed.where("n_shingles > 0").groupBy("content", "n_shingles").agg(F.min("doc").alias("head"), F.first("keys").alias("keys"))
     keys = classes.select("head", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("head").alias("low"), F.count("*").alias("n")).where("n > 1")
-    members = stored(keys.join(shared, "key").select("key", "head", "low"))
+    shared = keys.groupBy("key").count().where("count > 1")
+    members = stored(keys.join(shared.select("key"), "key"))
+
+    elements = texts.join(members.select(F.col("head").alias("doc")).distinct(), "doc").mapInArrow(partial(_elements, size), "doc long, element long")
+    own = elements.groupBy("element").agg(F.min("doc").alias("head"), F.count("*").alias("n")).where("n = 1").groupBy("head").agg(F.count("*").alias("own"))
+    sizes = classes.groupBy("head").agg(F.max("n_shingles").alias("size")).join(own, "head", "left").fillna(0, ["own"])
+    sizes = sizes.select("head", "size", (F.col("size") - F.col("own")).alias("common"))  # no intersection is larger
+    members = stored(members.join(sizes.where(100 * F.col("common") >= percent * F.col("size")), "head"))
+
+    def possible(one: str, two: str) -> Column:
+        return (100 + percent) * F.least(f"{one}.common", f"{two}.common") >= percent * (F.col(f"{one}.size") + F.col(f"{two}.size"))
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        one = pairs.distinct().join(texts.withColumnRenamed("doc", "high"), "high")
+        one = pairs.join(texts.withColumnRenamed("doc", "high"), "high")
         two = one.join(texts.select(F.col("doc").alias("low"), F.col("text").alias("other")), "low")
         return two.select("high", "low", "text", "other").mapInArrow(partial(_confirm, size, percent), "high long, low long")
 
-    links = stored(confirmed(members.where("head > low").select(F.col("head").alias("high"), "low")))
+    hubs = members.groupBy("key").agg(F.min(F.struct("head", "size", "common")).alias("hub"))
+    first = members.alias("a").join(hubs, "key").where((F.col("a.head") > F.col("hub.head")) & possible("a", "hub"))
+    first = stored(first.select(F.col("a.head").alias("high"), F.col("hub.head").alias("low")).distinct())
+    links = stored(confirmed(first))
     roots = components(links)
-    placed = members.join(roots, F.col("head") == F.col("node"), "left").select("key", "head", F.coalesce("root", "head").alias("root"))
+    placed = members.join(roots, F.col("head") == F.col("node"), "left").drop("node").withColumn("root", F.coalesce("root", "head"))
     split = placed.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")
-    apart = placed.join(split.select("key"), "key")
-    known = texts.join(apart.select(F.col("head").alias("doc")).distinct(), "doc").mapInArrow(partial(_elements, size), "doc long, element long")
-    seen = known.groupBy("element").agg(F.min("doc").alias("head"), F.count("*").alias("n"))
-    own = seen.where("n = 1").groupBy("head").agg(F.count("*").alias("own"))
-    sizes = classes.groupBy("head").agg(F.max("n_shingles").alias("size")).join(own, "head", "left").fillna(0, ["own"])
-    sizes = sizes.select("head", "size", (F.col("size") - F.col("own")).alias("common"))  # no intersection is larger
-    apart = stored(apart.join(sizes.where(100 * F.col("common") >= percent * F.col("size")), "head"))
+    apart = stored(placed.join(split.select("key"), "key"))
     pairs = apart.alias("a").join(
         apart.alias("b"),
-        (F.col("a.key") == F.col("b.key"))
-        & (F.col("a.root") != F.col("b.root"))
-        & (F.col("a.head") > F.col("b.head"))
-        & ((100 + percent) * F.least("a.common", "b.common") >= percent * (F.col("a.size") + F.col("b.size"))),
+        (F.col("a.key") == F.col("b.key")) & (F.col("a.root") != F.col("b.root")) & (F.col("a.head") > F.col("b.head")) & possible("a", "b"),
     )
-    compared = members.where("head > low").select(F.col("head").alias("high"), "low").distinct()
-    pairs = pairs.select(F.col("a.head").alias("high"), F.col("b.head").alias("low")).distinct().join(compared, ["high", "low"], "left_anti")
+    pairs = pairs.select(F.col("a.head").alias("high"), F.col("b.head").alias("low")).distinct().join(first, ["high", "low"], "left_anti")
     roots = components(links.union(confirmed(pairs)))
 
     heads = classes.drop("keys").join(roots, F.col("head") == F.col("node"), "left").select("content", "n_shingles", F.coalesce("root", "head").alias("root"))
