@@ -1,6 +1,7 @@
 """Run one salesmart job: python -m salesmart JOB SOURCE_DIR [--out PATH] [--show N].
 
 With --out the result is written as Parquet; otherwise the first rows are shown.
+The exit code is 1 if a step of refresh_all failed.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ def main(argv: list[str] | None = None) -> int:
         result.write.mode("overwrite").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
-    return 0
+    return int(args.job == "refresh_all" and result.where("status = 'failed'").count() > 0)
 
 
 if __name__ == "__main__":

@@ -72,8 +72,12 @@ def pct(num: Column, den: Column) -> Column:
 
 
 def exact_quotient(num: Column, den: Column) -> Column:
-    """num / den in decimal arithmetic (six or more decimals), NULL when den is 0 or NULL."""
-    return F.try_divide(num.cast("decimal(38,10)"), F.when(den != 0, den).cast("decimal(38,10)"))
+    """num / den in decimal arithmetic, NULL when den is 0 or NULL.
+
+    The types leave room for 14 decimals, so rounding the result to cents isn't a
+    second rounding that could push a value over the half.
+    """
+    return F.try_divide(num.cast("decimal(24,4)"), F.when(den != 0, den).cast("decimal(22,4)"))
 
 
 def rounded_pct(num: Column, den: Column, places: int = 2) -> Column:
@@ -81,7 +85,7 @@ def rounded_pct(num: Column, den: Column, places: int = 2) -> Column:
 
     Computed in decimal so the rounding is exact for money inputs.
     """
-    return F.round(exact_quotient(num.cast("decimal(38,6)") * F.lit(100), den), places).cast("double")
+    return F.round(exact_quotient(num.cast("decimal(24,4)") * F.lit(100), den), places).cast("double")
 
 
 def yoy_pct(cur: Column, prev: Column, places: int = 2) -> Column:
@@ -91,6 +95,11 @@ def yoy_pct(cur: Column, prev: Column, places: int = 2) -> Column:
 
 
 
+def mean(c: str | Column) -> Column:
+    """Unrounded mean of money values as double: their exact sum over their number."""
+    return F.try_divide(F.sum(_col(c)).cast("double"), F.count(_col(c)))
+
+
 def exact_mean(total: Column, count: Column, places: int) -> Column:
     """Mean of money values rounded half away from zero to `places`, exactly.
 

@@ -38,8 +38,8 @@ def kpi_revenue(v: DataFrame, cy: int = 2024, py: int = 2023) -> DataFrame:
     agg = rows.agg(
         _sum0(F.when(_year(cy), _amount())).alias("revenue_cy"),
         _sum0(F.when(_year(py), _amount())).alias("_rev_py"),
-        F.avg(F.when(_year(cy), _amount())).alias("_aov_cy"),
-        F.avg(F.when(_year(py), _amount())).alias("_aov_py"),
+        money.mean(F.when(_year(cy), _amount())).alias("_aov_cy"),
+        money.mean(F.when(_year(py), _amount())).alias("_aov_py"),
         F.count_distinct(F.when(_year(cy), F.col("customer_id"))).alias("_cust_cy"),
         F.count_distinct(F.when(_year(py), F.col("customer_id"))).alias("_cust_py"),
     )
@@ -163,7 +163,7 @@ def kpi_clv(v: DataFrame) -> DataFrame:
     """Mean, median and 90th percentile of spend per customer over all years (exact)."""
     spend = _customer_spend(v)
     q = ranking.exact_quantiles(spend, "s", (0.5, 0.9), ("median_clv", "p90_clv"))
-    return spend.agg(F.avg("s").cast("double").alias("avg_clv")).select(
+    return spend.agg(money.mean("s").alias("avg_clv")).select(
         "avg_clv", q.select("median_clv").scalar().alias("median_clv"), q.select("p90_clv").scalar().alias("p90_clv")
     )
 
@@ -172,7 +172,7 @@ def approx_clv_percentiles(v: DataFrame, accuracy: int = 10000) -> DataFrame:
     """kpi_clv with sketch percentiles: rank error at most n / accuracy."""
     spend = _customer_spend(v)
     agg = spend.agg(
-        F.avg("s").cast("double").alias("avg_clv"),
+        money.mean("s").alias("avg_clv"),
         F.percentile_approx(F.col("s").cast("double"), [0.5, 0.9], accuracy).alias("_p"),
     )
     return agg.select("avg_clv", F.col("_p")[0].alias("median_clv"), F.col("_p")[1].alias("p90_clv"))
@@ -204,6 +204,6 @@ def kpi_discount_levels(v: DataFrame, cy: int = 2024, levels: Sequence[int] = (0
     return (
         v.where(_year(cy) & F.col("discount_pct").isin(list(levels)))
         .groupBy("discount_pct")
-        .agg(F.avg(_amount()).cast("double").alias("avg_order_value"))
+        .agg(money.mean(_amount()).alias("avg_order_value"))
         .orderBy("discount_pct")
     )

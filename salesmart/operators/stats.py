@@ -22,6 +22,7 @@ from pyspark.sql.types import BooleanType, DateType, NumericType, StringType, Ti
 
 from salesmart.operators import ranking
 from salesmart.operators.clean import TIERS
+from salesmart.functions import money
 from salesmart.session import ensure_checkpoint_dir
 
 _AMOUNT = "total_amount"
@@ -279,23 +280,15 @@ def city_tier_matrix(w: DataFrame) -> DataFrame:
     )
 
 
-# Most distinct column labels a zero-filled matrix accepts (as Spark's pivot limit).
-MAX_MATRIX_LABELS = 10000
-
-
 def _zero_filled_matrix(cells: DataFrame, row: str, col: str, value: str, zero) -> DataFrame:
     """Long-form matrix over every (row label, column label) pair, missing cells zero.
 
-    The distinct column labels are a small label set (checked against
-    MAX_MATRIX_LABELS); each row label is paired with all of them and the
-    aggregated cells are joined on.  Labels compare exactly, case included.
+    The aggregated cells are stored once, so the input is evaluated once; the grid of
+    labels is as large as the result.  Labels compare exactly, case included.
     """
-    labels = [r[0] for r in cells.select(col).distinct().limit(MAX_MATRIX_LABELS + 1).collect()]
-    if len(labels) > MAX_MATRIX_LABELS:
-        raise ValueError(f"{col} has more than {MAX_MATRIX_LABELS} distinct labels")
-    col_type = cells.schema[col].dataType
-    rows = cells.select(row).distinct()
-    grid = rows.select(row, F.explode(F.array(*[F.lit(v).cast(col_type) for v in labels])).alias(col))
+    ensure_checkpoint_dir(cells.sparkSession)
+    cells = cells.checkpoint()
+    grid = cells.select(row).distinct().crossJoin(cells.select(col).distinct())
     out = grid.join(cells, [row, col], "left")
     return out.select(row, col, F.coalesce(F.col(value), F.lit(zero)).cast(cells.schema[value].dataType).alias(value))
 
@@ -321,7 +314,7 @@ def age_group_summary(w: DataFrame) -> DataFrame:
         .agg(
             F.coalesce(F.sum(_amount()), F.lit(0)).cast("decimal(38,2)").alias("revenue"),
             F.count("order_id").alias("orders"),
-            F.avg(_amount()).cast("double").alias("avg_order"),
+            money.mean(_amount()).alias("avg_order"),
         )
         .orderBy(F.desc("revenue"), "age_group")
     )

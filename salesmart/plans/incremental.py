@@ -12,26 +12,31 @@ from salesmart.sources.tables import read_table
 from salesmart.streaming import ingest, merge
 
 
-def run_ingest(spark: SparkSession, source_dir: str, target_root: str, file_glob: str = "*.parquet") -> ingest.IngestPaths:
-    """Read every available fact file of ``source_dir`` as a stream into ``target_root``.
+def run_ingest(
+    spark: SparkSession, source: str, target_root: str, file_glob: str = "*.parquet", files_per_batch: int | None = None
+) -> ingest.IngestPaths:
+    """Read every available fact file of ``source`` as a stream into ``target_root``.
+
+    A backlog is read in one batch, so the earliest load wins whatever the files' order;
+    ``files_per_batch`` cuts it up for files that are in load order.
 
     Resumes from the checkpoint under ``target_root`` when one exists.
     """
     paths = ingest.IngestPaths(target_root)
-    query = ingest.start_ingest(spark, source_dir, paths, file_glob)
+    query = ingest.start_ingest(spark, source, paths, file_glob, files_per_batch)
     query.awaitTermination()
     return paths
 
 
 def incremental_fact_ingest(spark: SparkSession, root: str, target_root: str | None = None) -> DataFrame:
     """The clean fact kept current by streaming the raw fact in load order."""
-    paths = run_ingest(spark, root, target_root or scratch_path(spark, "ingest"), "fact_sales.parquet")
+    paths = run_ingest(spark, f"{root}/fact_sales.parque[t]", target_root or scratch_path(spark, "ingest"))
     return ingest.read_clean_table(spark, paths)
 
 
 def streaming_monthly_revenue(spark: SparkSession, root: str, target_root: str | None = None) -> DataFrame:
     """Orders and revenue per order month, kept current by the ingestion stream."""
-    paths = run_ingest(spark, root, target_root or scratch_path(spark, "ingest"), "fact_sales.parquet")
+    paths = run_ingest(spark, f"{root}/fact_sales.parque[t]", target_root or scratch_path(spark, "ingest"))
     return ingest.read_monthly(spark, paths)
 
 

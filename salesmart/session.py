@@ -17,14 +17,13 @@ def shared_dir(spark: SparkSession) -> str:
 
     Read from the session's ``spark.checkpoint.dir``.  When the session has none,
     a folder under the session's table warehouse (``spark.sql.warehouse.dir``,
-    shared storage on a cluster) is used and recorded in the session.
+    shared storage on a cluster) is used.
     """
     value = spark.conf.get(CHECKPOINT_KEY, None)
     if not value:
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         value = f"{warehouse}/_salesmart_shared"
         log.warning("%s is not set; using %s", CHECKPOINT_KEY, value)
-        spark.conf.set(CHECKPOINT_KEY, value)
     return value.rstrip("/")
 
 

@@ -110,14 +110,12 @@ def merge_monthly(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
     )
 
 
-def fact_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
+def fact_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
     """The raw fact files of ``source_dir`` as a stream, oldest first, with stored positions."""
-    stream = (
-        spark.readStream.schema(FACT_SALES)
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
-    )
+    reader = spark.readStream.schema(FACT_SALES).option("pathGlobFilter", file_glob)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    stream = reader.parquet(source_dir)
     return stream.select(
         *FACT_SALES.fieldNames(),
         F.col("_metadata.file_path").alias(FILE_COL),
@@ -171,7 +169,7 @@ def start_ingest(
     source_dir: str,
     paths: IngestPaths,
     file_glob: str = "*.parquet",
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start (or resume from its checkpoint) the ingestion stream."""

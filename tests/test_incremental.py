@@ -68,14 +68,14 @@ def test_ingest_survives_restart(spark, split_fact, tmp_path):
     resumed = sorted(ingest.read_clean_table(spark, paths).collect())
     assert first < len(resumed)
     one_run = ingest.IngestPaths(str(tmp_path / "one_run"))
-    ingest.start_ingest(spark, split_fact, one_run, "*.parquet").awaitTermination()
+    ingest.start_ingest(spark, split_fact, one_run, "*.parquet", 1).awaitTermination()
     assert resumed == sorted(ingest.read_clean_table(spark, one_run).collect())
     assert sorted(ingest.read_monthly(spark, paths).collect()) == sorted(ingest.read_monthly(spark, one_run).collect())
 
 
 def test_replayed_batch_is_idempotent(spark, split_fact, tmp_path):
     paths = ingest.IngestPaths(str(tmp_path / "t"))
-    ingest.start_ingest(spark, split_fact, paths, "*.parquet").awaitTermination()
+    ingest.start_ingest(spark, split_fact, paths, "*.parquet", 1).awaitTermination()
     once = sorted(ingest.read_clean_table(spark, paths).collect())
     months_once = sorted(ingest.read_monthly(spark, paths).collect())
     # Simulate a stop after the last batch wrote its output but before it was marked done:
@@ -85,7 +85,7 @@ def test_replayed_batch_is_idempotent(spark, split_fact, tmp_path):
     for f in (str(last), f".{last}.crc"):
         if os.path.exists(os.path.join(commits, f)):
             os.remove(os.path.join(commits, f))
-    ingest.start_ingest(spark, split_fact, paths, "*.parquet").awaitTermination()
+    ingest.start_ingest(spark, split_fact, paths, "*.parquet", 1).awaitTermination()
     assert os.path.exists(os.path.join(commits, str(last)))
     assert sorted(ingest.read_clean_table(spark, paths).collect()) == once
     assert sorted(ingest.read_monthly(spark, paths).collect()) == months_once
@@ -93,7 +93,7 @@ def test_replayed_batch_is_idempotent(spark, split_fact, tmp_path):
 
 def test_streaming_monthly_revenue_matches_batch(spark, odd_root, split_fact, tmp_path):
     paths = ingest.IngestPaths(str(tmp_path / "t"))
-    ingest.start_ingest(spark, split_fact, paths, "*.parquet").awaitTermination()
+    ingest.start_ingest(spark, split_fact, paths, "*.parquet", 1).awaitTermination()
     got = ingest.read_monthly(spark, paths)
     table = ingest.read_clean_table(spark, paths)
     want = (
@@ -120,3 +120,16 @@ def test_streamed_fact_feeds_queries(spark, mid_root, tmp_path):
     a = analyses.revenue_by_year(table).collect()
     b = analyses.revenue_by_year(StarSchema(spark, mid_root).fact).collect()
     assert a == b
+
+
+def test_fact_stored_as_a_folder_gives_the_same_tables(spark, odd_root, tmp_path):
+    """Part files whose file times run against the load order change nothing."""
+    from salesmart.plans.incremental import incremental_fact_ingest, streaming_monthly_revenue
+
+    folder = tmp_path / "fact_sales.parquet"
+    read_table(spark, odd_root, "fact_sales").repartitionByRange(4, "ingested_at").write.parquet(str(folder))
+    for i, part in enumerate(sorted(folder.glob("*.parquet"))):
+        os.utime(part, (1_700_000_000 - i, 1_700_000_000 - i))
+    keys = ["order_id", "ingested_at"]
+    _same(incremental_fact_ingest(spark, str(tmp_path)).select(keys), incremental_fact_ingest(spark, odd_root).select(keys))
+    assert streaming_monthly_revenue(spark, str(tmp_path)).count() == streaming_monthly_revenue(spark, odd_root).count()
