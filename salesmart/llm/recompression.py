@@ -23,7 +23,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from salesmart.llm.repeats import later, repeats, spans_of
+from salesmart.llm.repeats import NO_GROUPS, later, parted, repeats, spans_of
 from salesmart.llm.text import BYTE_VALUES, flat_bytes, mix, part_hashes, prefix_sums, ranges, word_bounds
 
 ROUNDS = 2
@@ -89,7 +89,7 @@ def _words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return part_hashes(prefix_sums(BYTE_VALUES[data]), starts, ends), edges
 
 
-def symbol_runs(length: int, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+def symbol_runs(length: int, data: np.ndarray, bounds: np.ndarray, wide: np.ndarray = NO_GROUPS) -> tuple[np.ndarray, ...]:
     """Runs of windows that share an interior symbol: group, name, text number, start, stop."""
     words, edges = _words(data, bounds)
     windows = np.maximum(np.diff(edges) - length + 1, 0)
@@ -116,11 +116,12 @@ def symbol_runs(length: int, data: np.ndarray, bounds: np.ndarray) -> tuple[np.n
     run = np.flatnonzero(new)
     start, chosen = at[run], chosen[run]
     stop = start + np.diff(np.append(run, len(at))) + length - 1
-    text = np.searchsorted(edges, start, "right") - 1
     name = part_hashes(sums, start, stop)
     shared = chosen >= 0
     group = name.copy()
     group[shared] = part_hashes(sums, symbols.lo[chosen[shared]], symbols.hi[chosen[shared]])
+    group, name, start, stop = parted(wide, length, sums, group, name, start, stop)
+    text = np.searchsorted(edges, start, "right") - 1
     return group, name, text, start - edges[text], stop - edges[text]
 
 

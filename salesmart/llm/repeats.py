@@ -16,7 +16,10 @@ Each run is sent as two hashes and a position:
    passage, their texts are fetched and a caller's ``settle`` function compares
    them window by window.
 
-A group's memory grows with the number of different runs it has.
+A short phrase that very many documents hold in different surroundings would gather
+all of these in one group.  Such groups are found beforehand, and each of their windows
+is a run and a group of its own: equal windows still meet, different ones are spread
+over all tasks.  So no task holds more than a few thousand different runs of one group.
 """
 
 from __future__ import annotations
@@ -30,15 +33,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.text import blocks, flat_bytes, ranges
+from salesmart.llm.text import blocks, flat_bytes, part_hashes, ranges
 
 RUN = "grp long, name long, doc long, version long, start int, stop int"
 SPAN = "doc long, version long, start int, stop int"
 NO_ID = 2**63 - 1
 """Documents without an id are compared as the last of all."""
 
-Runs = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, ...]]
-"""From a block's bytes and text bounds: group, name, text number, start and stop of each run."""
+SAMPLED, WIDE = 64, 16
+"""One in SAMPLED different runs is counted; a group with WIDE of these is parted into its windows."""
+NO_GROUPS = np.zeros(0, np.uint64)
+
+Runs = Callable[..., tuple[np.ndarray, ...]]
+"""From a block's bytes, text bounds and wide groups: group, name, text number, start and stop of each run."""
 
 
 def keyed(docs: DataFrame) -> DataFrame:
@@ -70,6 +77,18 @@ def later(grp: np.ndarray, name: np.ndarray, doc: np.ndarray, start: np.ndarray)
     return repeated, mixed
 
 
+def parted(wide: np.ndarray, length: int, sums: np.ndarray, grp: np.ndarray, name: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The runs (group, name, start, stop), with those of ``wide`` groups as single windows."""
+    apart = np.isin(grp, wide)
+    if not apart.any():
+        return grp, name, start, stop
+    windows = stop[apart] - start[apart] - length + 1
+    at = ranges(start[apart], windows)
+    content = part_hashes(sums, at, at + length)
+    found = (content, content, at, at + length)
+    return tuple(np.concatenate([x[~apart], y]) for x, y in zip((grp, name, start, stop), found, strict=True))
+
+
 def merged(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The union of spans as maximal runs, in order."""
     order = np.argsort(starts, kind="stable")
@@ -87,6 +106,21 @@ def _batch(schema: str, *columns: np.ndarray | pa.Array) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, names)
 
 
+def _sample(runs: Runs, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Group and name of the runs whose name falls into the sample, wherever they occur."""
+    for block in blocks(batches):
+        grp, name, *_ = runs(*flat_bytes(block.column("text")))
+        chosen = name.astype(np.uint64) % np.uint64(SAMPLED) == 0
+        yield _batch("grp long, name long", grp[chosen], name[chosen])
+
+
+def wide_groups(texts: DataFrame, runs: Runs) -> np.ndarray:
+    """Groups with so many different runs that one task shouldn't hold them, in order."""
+    sample = texts.select("text").mapInArrow(partial(_sample, runs), "grp long, name long").distinct()
+    wide = sample.groupBy("grp").count().where(F.col("count") >= WIDE).select("grp").toArrow()
+    return np.sort(wide["grp"].to_numpy().astype(np.int64).view(np.uint64))
+
+
 def _find_runs(runs: Runs, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         parts = []
@@ -178,6 +212,7 @@ def repeats(docs: DataFrame, runs: Runs, slices: Callable, settle: Callable) ->
     """
     rows = keyed(docs)
     texts = rows.select("doc", "version", F.coalesce("row.text", F.lit("")).alias("text"))
+    runs = partial(runs, wide=wide_groups(texts, runs))
     found = texts.mapInArrow(partial(_find_runs, runs), RUN).repartition("grp").mapInArrow(_compare, f"grp long, {SPAN}")
     items = found.groupBy("doc", "version").agg(F.collect_list(F.struct("start", "stop", "grp")).alias("items"))
     rows = rows.join(items, ["doc", "version"], "left")

@@ -20,13 +20,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from salesmart.llm.repeats import repeats, spans_of
+from salesmart.llm.repeats import NO_GROUPS, parted, repeats, spans_of
 from salesmart.llm.text import BYTE_VALUES, flat_bytes, mix, part_hashes, powers, prefix_sums, ranges
 
 ANCHOR = 32
 
 
-def anchored_runs(length: int, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+def anchored_runs(length: int, data: np.ndarray, bounds: np.ndarray, wide: np.ndarray = NO_GROUPS) -> tuple[np.ndarray, ...]:
     """Runs of windows that share an anchor: group, name, text number, start, stop."""
     anchor = min(ANCHOR, length)
     windows = np.maximum(np.diff(bounds) - length + 1, 0)
@@ -50,8 +50,9 @@ def anchored_runs(length: int, data: np.ndarray, bounds: np.ndarray) -> tuple[np
     first = np.flatnonzero(new)
     start = at[first]
     stop = start + np.diff(np.append(first, len(at))) + length - 1
+    group, name, start, stop = parted(wide, length, sums, hashes[chosen[first]], part_hashes(sums, start, stop), start, stop)
     text = np.searchsorted(bounds, start, "right") - 1
-    return hashes[chosen[first]], part_hashes(sums, start, stop), text, start - bounds[text], stop - bounds[text]
+    return group, name, text, start - bounds[text], stop - bounds[text]
 
 
 def byte_slices(data: np.ndarray, bounds: np.ndarray, text: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

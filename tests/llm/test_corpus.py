@@ -5,13 +5,14 @@ import os
 import re
 import zlib
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from salesmart.llm import fingerprints, near_dedup, packing, quality, recompression, suffix_dedup, tokens, topk, url_filter
+from salesmart.llm import fingerprints, near_dedup, packing, quality, recompression, repeats, suffix_dedup, tokens, topk, url_filter
 from salesmart.llm.queries import tokenizer
 
 SPACE = re.compile("[^\x20\x09-\x0d]+")
@@ -98,6 +99,30 @@ def test_repeated_words(docs, texts):
         assert row[1:] == (len(gone), sum(gone), hashlib.sha256(kept.encode()).hexdigest())
 
 
+@pytest.mark.parametrize(
+    ("runs", "slices", "settle", "length"),
+    [(suffix_dedup.anchored_runs, suffix_dedup.byte_slices, suffix_dedup.settle_bytes, 100), (recompression.symbol_runs, recompression.word_slices, recompression.settle_words, 20)],
+)
+def test_common_phrase_in_different_surroundings_is_spread(spark, runs, slices, settle, length):
+    phrase = " ".join(f"p{x:04}" for x in range(15))
+    texts = {i: f"{sentence(2 * i, 25)} {phrase} {sentence(2 * i + 1, 25)}" for i in range(6000)}
+    texts |= {i: texts[i - 100] for i in range(5900, 5950)} | {i: "x " + texts[i - 200][60:] for i in range(5950, 6000)}
+
+    def bounded(data, bounds, doc, start):
+        assert len(doc) < 4000
+        return settle(length, data, bounds, doc, start)
+
+    docs = spark.createDataFrame([*texts.items()], "doc_id long, text string").repartition(3)
+    found = repeats.repeats(docs, partial(runs, length), slices, bounded).select("row.doc_id", "items", "more")
+    units = {i: x.encode() if length == 100 else x.split() for i, x in texts.items()}
+    cut = removed(units, length)
+    for row in found.collect():
+        gone = [False] * len(units[row.doc_id])
+        for span in [*(x for x in row["items"] or [] if x.grp is None), *(row.more or [])]:
+            gone[span.start : span.stop] = [True] * (span.stop - span.start)
+        assert gone == cut[row.doc_id]
+
+
 def test_near_groups(docs, texts):
     rows = {x.doc_id: x for x in near_dedup.near_groups(docs, 4, 80).collect()}
     same = {8: 7, 13: 12, 14: 12}
