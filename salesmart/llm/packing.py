@@ -2,11 +2,16 @@
 
 Which lengths share a sequence is a configuration linear program over the histogram of
 piece lengths: cover every length's count with as few configurations (multisets of
-lengths that fit) as possible.  It is solved by multiplicative weights.  Lengths that are
-covered less than others gain weight; a knapsack dynamic program over the capacity prices
-configurations, and those within a small factor of the best are used for a share of
-their pieces.  What whole numbers leave over is packed best fit.  The histogram has one
-row for each length, so this part's size doesn't grow with the corpus.
+lengths that fit) as possible.  Multiplicative weights solve it where the lengths can fill
+sequences almost wholly.  Lengths that are covered less than others gain weight; a knapsack
+dynamic program over the capacity prices configurations, and almost full ones are used for
+a share of their pieces.
+
+Few distinct lengths may not fill a sequence in any combination.  If the plan has more
+sequences than the tokens need, by more than rounding costs, the program's fractional optimum is therefore computed by
+column generation, with the same pricing, and rounded down; the smaller plan is taken.
+What whole numbers leave over is packed best fit.  The histogram has one row for each
+length, so this part's size doesn't grow with the corpus.
 
 Pieces are then numbered within their length in parallel and look their place up.
 """
@@ -30,6 +35,8 @@ from salesmart.llm.tokens import TEXT_BYTES
 
 ROUNDS = 40
 NEAR_BEST = 0.999
+PRICINGS = 200
+"""Column generation ends after so many, if it isn't within NEAR_BEST of the optimum before."""
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -68,6 +75,86 @@ def price(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def configurations(counts: dict[int, int], capacity: int) -> list[tuple[dict[int, int], int]]:
     """Configurations (length: how many) and how often each is used; together they hold every piece."""
+    plan = almost_full(counts, capacity)
+    tokens = sum(length * count for length, count in counts.items())
+    spare = sequences(plan) - -(-tokens // capacity)
+    if spare <= max((1 - NEAR_BEST) * sequences(plan), len(counts) / 8):  # rounding would cost as much
+        return plan
+    return min(plan, rounded(counts, capacity), key=sequences)
+
+
+def sequences(plan: list[tuple[dict[int, int], int]]) -> int:
+    return sum(times for _, times in plan)
+
+
+def fractional(counts: dict[int, int], capacity: int) -> list[tuple[dict[int, int], float]]:
+    """Configurations and their fractional use in a near-optimal solution of the linear program."""
+    lengths = np.array(sorted(counts))
+    need = np.array([counts[x] for x in lengths.tolist()], float)
+    basis = np.diag(capacity // lengths)  # a configuration in each row
+    inverse = np.diag(1 / np.diag(basis))
+    use, dual = need @ inverse, inverse.sum(0)
+    centre, least, pull = lengths / capacity, 0.0, 0.8  # prices swing less if held near the best ones so far
+    known: list[np.ndarray] = []
+    for _ in range(PRICINGS):
+        weights = np.zeros(capacity + 1)
+        weights[lengths] = np.maximum(pull * centre + (1 - pull) * dual, 0)
+        best, choice = price(weights)
+        bound = need @ weights[lengths] / best[capacity]  # no solution is smaller
+        if bound > least:
+            centre, least = weights[lengths] / best[capacity], bound
+        if NEAR_BEST * use.sum() <= least:
+            break
+        filled = np.maximum.accumulate(np.where(choice > 0, np.arange(capacity + 1), 0))
+        value = weights[lengths] + best[capacity - lengths]
+        for i in np.argsort(-value)[:64].tolist():
+            pattern = np.zeros(len(lengths))
+            pattern[i], room = 1, filled[capacity - lengths[i]]
+            while room:
+                pattern[np.searchsorted(lengths, choice[room])] += 1
+                room = filled[room - choice[room]]
+            known.append(pattern)
+        before, pool = use.sum(), np.array(known)
+        for _ in range(max(64, 160_000 // len(lengths))):  # simplex steps over the configurations known so far
+            gains = pool @ dual - 1
+            best_known = int(gains.argmax())
+            if gains[best_known] <= 1e-7:
+                break
+            pattern = pool[best_known]
+            change = inverse @ pattern
+            ratio = np.where(change > 1e-9, use / np.maximum(change, 1e-9), np.inf)
+            out = int(ratio.argmin())
+            use = np.maximum(use - ratio[out] * change, 0)
+            use[out] = ratio[out]
+            row = inverse[out] / change[out]
+            touched = np.flatnonzero(change)
+            inverse[touched] -= np.outer(change[touched], row)
+            inverse[out], basis[out] = row, pattern
+            dual = dual - gains[best_known] * row
+        known = [x for x, gain in zip(known, pool @ dual - 1, strict=True) if gain > -0.02]
+        pull = 0.8 if use.sum() < before else pull / 2
+    return [({x: n for x, n in zip(lengths.tolist(), row.tolist(), strict=True) if n}, times) for row, times in zip(basis, use.tolist(), strict=True)]
+
+
+def rounded(counts: dict[int, int], capacity: int) -> list[tuple[dict[int, int], int]]:
+    """The fractional solution in whole numbers; what that leaves over is packed best fit."""
+    left = np.zeros(capacity + 1, np.int64)
+    for length, count in counts.items():
+        left[length] = count
+    solution, out = fractional(counts, capacity), []
+    whole = [(pattern, int(times + 1e-6)) for pattern, times in solution]
+    once = [(pattern, 1) for pattern, times in sorted(solution, key=lambda x: -(x[1] % 1))]
+    for pattern, wanted in whole + once:
+        times = min(wanted, *(int(left[size]) // n for size, n in pattern.items()))
+        if times:
+            for size, n in pattern.items():
+                left[size] -= n * times
+            out.append((pattern, times))
+    return out + best_fit(left)
+
+
+def almost_full(counts: dict[int, int], capacity: int) -> list[tuple[dict[int, int], int]]:
+    """A plan of configurations that fill NEAR_BEST of the capacity, and best fit for the rest."""
     left = np.zeros(capacity + 1, np.int64)
     for length, count in counts.items():
         left[length] = count

@@ -169,6 +169,18 @@ def test_configurations_hold_every_piece():
     assert sum(times for _, times in plan) < 1.05 * sum(size * n for size, n in counts.items()) / 2048
 
 
+@pytest.mark.parametrize("times", [1, 1000])
+def test_few_lengths_that_fill_no_sequence_are_packed_well(times):
+    counts = {1030: 6 * times, 530: 6 * times, 520: 6 * times, 490: 12 * times}
+    plan = packing.configurations(counts, 2048)
+    held = Counter()
+    for pattern, n in plan:
+        assert sum(size * k for size, k in pattern.items()) <= 2048
+        held.update({size: k * n for size, k in pattern.items()})
+    assert held == counts
+    assert sum(n for _, n in plan) == 9 * times
+
+
 def test_top_scores(spark):
     values = np.random.default_rng(1).integers(-3, 4, (300, 4)) / 8
     rows = [(i, x.tolist()) for i, x in enumerate(values)]
