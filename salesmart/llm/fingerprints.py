@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.shingles import counted_shingles
-from salesmart.llm.text import BLOCK_BYTES, blocks, flat_bytes, mix
+from salesmart.llm.text import blocks, flat_bytes, mix
 
 SAMPLES = 64
 SIZE = 3
@@ -68,7 +68,7 @@ def samples(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def _compare(others: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in blocks(batches, size=BLOCK_BYTES):
+    for block in blocks(batches, ("text", *others)):
         texts = pa.concat_arrays([block.column(x).cast(pa.large_string()).fill_null("") for x in ("text", *others)]).dictionary_encode()
         found = samples(*flat_bytes(texts.dictionary))[texts.indices.to_numpy()].reshape(1 + len(others), block.num_rows, SAMPLES)
         written = [pa.array([x.tobytes().hex() for x in rows.astype(">u2")], pa.string()) for rows in found]

@@ -8,12 +8,19 @@ differs in at most one value (9 chunks with two errors each make 18), so every c
 indexed four times, each time without one value: such a pair always shares an index
 key.  At a similarity of 0.8 a pair shares none with a probability of 2e-7.
 
-Candidates are then confirmed on the full shingle sets.  Documents with equal sets are
-one class and are compared once.  Within a key, members are first compared with its
-smallest member only; once these links have made components, pairs of one key in
-different components are compared too.  A document can't be linked if more than a fifth of
-its shingles occur in no other candidate; what is left of both sets bounds their
-intersection and rules most other pairs out, without losing a link.
+Documents with equal sets are one class and are compared once.  The members of a key are
+compared, on their full sets, with one of them only, its hub: the one whose keys have the
+most members, as a copied text has among its copies.  That settles most pairs.  Two members
+that aren't both linked with the hub can only be linked with each other
+
+* if they share a shingle that the hub lacks.  They are indexed again by these shingles,
+  the rarest first and only as many as linked sets can differ in, and such pairs are
+  compared if the counts known by then allow a link; or
+* if both are smaller than the hub and lie mostly within it.  Such members are a new group
+  with a hub of its own.
+
+(Otherwise what they have in common lies within the hub, and is too little already for a
+link with the hub.)  So the pairs of a large group of copies are never made.
 """
 
 from __future__ import annotations
@@ -23,7 +30,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.components import components, stored
@@ -55,38 +62,98 @@ def _sign(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         hashes, _, bounds = counted_shingles(*flat_bytes(block.column("text")), size)
         count = np.diff(bounds)
         full = np.flatnonzero(count)
-        content, keys = np.zeros(len(count), np.uint64), np.zeros(0, np.uint64)
+        content, keys = np.zeros((len(count), 2), np.uint64), np.zeros(0, np.uint64)
         if len(full):
-            content[full] = np.add.reduceat(mix(hashes), bounds[full])
+            for i, values in enumerate((mix(hashes), mix(~hashes))):
+                content[full, i] = np.add.reduceat(values, bounds[full])
             keys = index_keys(hashes, bounds[full])
         places = np.append(0, np.cumsum(np.where(count > 0, CHUNKS * CHUNK, 0)))
         yield pa.RecordBatch.from_arrays(
-            [block.column("doc"), pa.array(count), pa.array(content.view(np.int64)), pa.ListArray.from_arrays(pa.array(places, pa.int32()), pa.array(keys.ravel().view(np.int64)))],
+            [block.column("doc"), pa.array(count), pa.array([x.tobytes() for x in content], pa.binary()), pa.ListArray.from_arrays(pa.array(places, pa.int32()), pa.array(keys.ravel().view(np.int64)))],
             ["doc", "n_shingles", "content", "keys"],
         )
 
 
-def _confirm(size: int, percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The pairs whose sets have at least ``percent`` of their union in common."""
-    for block in blocks(batches):
+def _compare(size: int, percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Whether a document and its hub have ``percent`` of their union in common, and the shingles that the hub lacks."""
+    for block in blocks(batches, ("text", "other")):
         one, _, one_bounds = counted_shingles(*flat_bytes(block.column("text")), size)
-        two, _, two_bounds = counted_shingles(*flat_bytes(block.column("other")), size)
-        ones, twos = np.diff(one_bounds), np.diff(two_bounds)
-        pair = np.concatenate([np.repeat(np.arange(len(x)), x) for x in (ones, twos)])
-        hashes = np.concatenate([one, two])
-        order = np.lexsort((hashes, pair))
-        hashes, pair = hashes[order], pair[order]
-        common = np.bincount(pair[1:][(hashes[1:] == hashes[:-1]) & (pair[1:] == pair[:-1])], minlength=len(ones))
-        near = 100 * common >= percent * (ones + twos - common)
-        yield block.select(["high", "low"]).filter(pa.array(near & (ones > 0)))
-
-
-def _elements(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each shingle of each document."""
-    for block in blocks(batches):
-        hashes, _, bounds = counted_shingles(*flat_bytes(block.column("text")), size)
-        doc = np.repeat(block.column("doc").to_numpy(), np.diff(bounds))
-        yield pa.RecordBatch.from_arrays([pa.array(doc), pa.array(hashes.view(np.int64))], ["doc", "element"])
+        others = block.column("other").dictionary_encode()  # many documents have the same hub
+        two, _, two_bounds = counted_shingles(*flat_bytes(others.dictionary), size)
+        hubs = [np.sort(two[a:b]) for a, b in zip(two_bounds, two_bounds[1:], strict=False)]
+        outside, near = [], []
+        for hub, a, b in zip(others.indices.to_pylist(), one_bounds, one_bounds[1:], strict=False):
+            place = np.minimum(np.searchsorted(hubs[hub], one[a:b]), len(hubs[hub]) - 1)
+            outside.append(one[a:b][hubs[hub][place] != one[a:b]])
+            common = b - a - len(outside[-1])
+            near.append(100 * common >= percent * (b - a + len(hubs[hub]) - common))
+        edges = np.append(0, np.cumsum([len(x) for x in outside]))
+        elements = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(np.concatenate(outside).view(np.int64)))
+        kept = block.drop_columns(["text", "other"])
+        yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(near), elements], [*kept.schema.names, "near", "outside"])
+
+
+def _links(texts: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
+    """(node, root) for all documents that have a link; root is the smallest one they are connected with.
+
+    ``members`` has grp, head (a document), n (the size of its set) and weight (how many
+    members its groups have); ``texts`` has doc and text.
+    """
+    kind = members.schema["head"].dataType.simpleString()
+    links = roots = None
+
+    def compared(pairs: DataFrame) -> DataFrame:
+        both = pairs.join(texts.toDF("head", "text"), "head").join(texts.toDF("hub", "other"), "hub").select(*pairs.columns, "text", "other")
+        schema = ", ".join(f"{x} {kind if x in ('head', 'hub') else 'long'}" for x in pairs.columns)
+        return stored(both.mapInArrow(partial(_compare, size, percent), f"{schema}, near boolean, outside array<long>"))
+
+    def connected(found: DataFrame) -> None:
+        nonlocal links, roots
+        near = found.where("near").select(F.greatest("head", "hub").alias("high"), F.least("head", "hub").alias("low"))
+        roots = components(near if links is None else near.union(links))
+        links = roots.where("node != root").toDF("high", "low")
+
+    def placed(rows: DataFrame) -> DataFrame:
+        return rows.join(roots, F.col("head") == F.col("node"), "left").withColumn("root", F.coalesce("root", "head")).drop("node")
+
+    while True:
+        hubs = members.groupBy("grp").agg(F.max(F.struct("weight", "n", "head")).alias("x")).select("grp", F.col("x.head").alias("hub"), F.col("x.n").alias("hub_n"))
+        found = compared(members.join(hubs, "grp").where("head != hub").select("head", "n", "weight", "hub", "hub_n").distinct())
+        connected(found)
+
+        own = placed(found).select("head", "root", "n", "hub", (F.col("n") - F.size("outside")).alias("inside"), F.explode("outside").alias("element"))
+        own = own.withColumn("grp", F.xxhash64("hub", "element")).drop("element")
+        often = own.groupBy("grp").agg(F.count("*").alias("often"), F.min("root").alias("least"), F.max("root").alias("most")).where("often > 1")
+        often = often.select("grp", "often", (F.col("least") < F.col("most")).alias("open"))
+        shared = own.join(often, "grp").groupBy("head", "root", "n", "hub", "inside").agg(F.array_sort(F.collect_list(F.struct("often", "grp", "open"))).alias("shared"))
+        shared = shared.select("head", "root", "n", "inside", F.size("shared").alias("more"), F.posexplode("shared").alias("at", "x"))
+        rest = F.col("inside") + F.col("more") - F.col("at")  # shingles that no other member has come first, then the rarest
+        finer = stored(shared.withColumn("rest", rest).where(F.col("x.open") & (100 * F.col("rest") >= percent * F.col("n"))).select("x.grp", "head", "root", "n", "inside", "more", "rest"))
+        common = F.least(F.least("a.inside", "b.inside") + F.least("a.more", "b.more"), "a.rest", "b.rest")
+        possible = (100 + percent) * common >= percent * (F.col("a.n") + F.col("b.n"))
+        pairs = finer.alias("a").join(finer.alias("b"), (F.col("a.grp") == F.col("b.grp")) & (F.col("a.root") != F.col("b.root")) & (F.col("a.head") > F.col("b.head")) & possible)
+        more = compared(pairs.select(F.col("a.head").alias("head"), F.col("b.head").alias("hub")).distinct())
+        if not more.where("near").isEmpty():
+            connected(more)
+
+        within = placed(found.where((F.col("n") < F.col("hub_n")) & (100 * (F.col("n") - F.size("outside")) >= percent * F.col("n"))).drop("near", "outside"))
+        split = within.groupBy("hub").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most").select("hub")
+        members = stored(within.join(split, "hub").select(F.xxhash64("hub").alias("grp"), "head", "n", "weight"))
+        if members.isEmpty():
+            return roots
+
+
+def _groups(texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """doc, n_shingles and root (the smallest document of its group) for each row of ``texts`` (doc, text)."""
+    kind = texts.schema["doc"].dataType.simpleString()
+    signed = stored(texts.mapInArrow(partial(_sign, size), f"doc {kind}, n_shingles long, content binary, keys array<long>"))
+    classes = signed.where("n_shingles > 0").groupBy("content", "n_shingles").agg(F.min("doc").alias("head"), F.first("keys").alias("keys"))
+    keys = classes.select(F.explode("keys").alias("grp"), "head", F.col("n_shingles").alias("n"))
+    shared = keys.join(keys.groupBy("grp").count().where("count > 1"), "grp").groupBy("head", "n").agg(F.sum("count").alias("weight"), F.collect_list("grp").alias("grp"))
+    members = stored(shared.withColumn("grp", F.explode("grp")))
+    roots = _links(texts, members, size, percent)
+    heads = classes.join(roots, F.col("head") == F.col("node"), "left").select("content", "n_shingles", F.coalesce("root", "head").alias("root"))
+    return signed.drop("keys").join(heads, ["content", "n_shingles"], "left").select("doc", "n_shingles", F.coalesce("root", "doc").alias("root"))
 
 
 def near_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -96,49 +163,23 @@ def near_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     (or text) have no shingles and no links.  Rows that share a ``doc_id`` share a
     component; rows without one count as one last document, with null ids.
     """
-    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"), F.coalesce("text", F.lit("")).alias("text"))
-    signed = stored(texts.mapInArrow(partial(_sign, size), "doc long, n_shingles long, content long, keys array<long>"))
-    classes = signed.where("n_shingles > 0").groupBy("content", "n_shingles").agg(F.min("doc").alias("head"), F.first("keys").alias("keys"))
-    keys = classes.select("head", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").count().where("count > 1")
-    members = stored(keys.join(shared.select("key"), "key"))
-
-    elements = texts.join(members.select(F.col("head").alias("doc")).distinct(), "doc").mapInArrow(partial(_elements, size), "doc long, element long")
-    own = elements.groupBy("element").agg(F.min("doc").alias("head"), F.count("*").alias("n")).where("n = 1").groupBy("head").agg(F.count("*").alias("own"))
-    sizes = classes.groupBy("head").agg(F.max("n_shingles").alias("size")).join(own, "head", "left").fillna(0, ["own"])
-    sizes = sizes.select("head", "size", (F.col("size") - F.col("own")).alias("common"))  # no intersection is larger
-    members = stored(members.join(sizes.where(100 * F.col("common") >= percent * F.col("size")), "head"))
-
-    def possible(one: str, two: str) -> Column:
-        return (100 + percent) * F.least(f"{one}.common", f"{two}.common") >= percent * (F.col(f"{one}.size") + F.col(f"{two}.size"))
-
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        one = pairs.join(texts.withColumnRenamed("doc", "high"), "high")
-        two = one.join(texts.select(F.col("doc").alias("low"), F.col("text").alias("other")), "low")
-        return two.select("high", "low", "text", "other").mapInArrow(partial(_confirm, size, percent), "high long, low long")
-
-    hubs = members.groupBy("key").agg(F.min(F.struct("head", "size", "common")).alias("hub"))
-    first = members.alias("a").join(hubs, "key").where((F.col("a.head") > F.col("hub.head")) & possible("a", "hub"))
-    first = stored(first.select(F.col("a.head").alias("high"), F.col("hub.head").alias("low")).distinct())
-    links = stored(confirmed(first))
-    roots = components(links)
-    placed = members.join(roots, F.col("head") == F.col("node"), "left").drop("node").withColumn("root", F.coalesce("root", "head"))
-    split = placed.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")
-    apart = stored(placed.join(split.select("key"), "key"))
-    pairs = apart.alias("a").join(
-        apart.alias("b"),
-        (F.col("a.key") == F.col("b.key")) & (F.col("a.root") != F.col("b.root")) & (F.col("a.head") > F.col("b.head")) & possible("a", "b"),
-    )
-    pairs = pairs.select(F.col("a.head").alias("high"), F.col("b.head").alias("low")).distinct().join(first, ["high", "low"], "left_anti")
-    roots = components(links.union(confirmed(pairs)))
-
-    heads = classes.drop("keys").join(roots, F.col("head") == F.col("node"), "left").select("content", "n_shingles", F.coalesce("root", "head").alias("root"))
-    found = signed.drop("keys").join(heads, ["content", "n_shingles"], "left").withColumn("root", F.coalesce("root", "doc"))
+    found = _groups(docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"), F.coalesce("text", F.lit("")).alias("text")), size, percent)
     given = lambda x: F.nullif(F.col(x), F.lit(NO_ID))
     return found.select(given("doc").alias("doc_id"), "n_shingles", given("root").alias("component_id"), (F.col("doc") == F.col("root")).alias("kept"))
 
 
 def drop_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each group: the one with the smallest id."""
-    copies = near_groups(docs, size, percent).where("not kept").select(F.col("doc_id").alias("_copy")).distinct()
-    return docs.join(copies, docs["doc_id"] == copies["_copy"], "left_anti")
+    """``docs`` with one document of each group: the one with the smallest id.
+
+    Rows with the same id and text are one document, and one of them stays.  Rows with
+    the same id and different texts are different documents, as are rows without an id,
+    which come last.
+    """
+    content = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
+    name = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).cast("decimal(19)") * F.lit(2**32).cast("decimal(10)") + content.cast("decimal(10)")
+    named = docs.withColumn("_name", name.cast("decimal(30)"))
+    found = _groups(named.select(F.col("_name").alias("doc"), F.coalesce("text", F.lit("")).alias("text")), size, percent)
+    found = stored(found.groupBy("doc").agg(F.count("*").alias("times"), F.min("root").alias("root")))
+    kept = named.join(found.where("times > 1 or doc != root").select(F.col("doc").alias("_name")), "_name", "left_anti")
+    again = named.join(found.where("times > 1 and doc = root").select(F.col("doc").alias("_name")), "_name", "left_semi")
+    return kept.union(again.dropDuplicates(["_name"])).drop("_name")

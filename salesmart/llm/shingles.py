@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from salesmart.llm.text import LOWER_VALUES, mix, part_hashes, prefix_sums, ranges, word_bounds
+from salesmart.llm.text import LOWER_VALUES, mix, part_hashes, prefix_sums, ranges, word_bounds, word_hashes
 
 
 def counted_shingles(data: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -14,7 +14,7 @@ def counted_shingles(data: np.ndarray, bounds: np.ndarray, size: int) -> tuple[n
     one shingle; a text without words has none.
     """
     starts, ends, edges = word_bounds(data, bounds)
-    words = prefix_sums(part_hashes(prefix_sums(LOWER_VALUES[data]), starts, ends))
+    words = prefix_sums(word_hashes(data, LOWER_VALUES, starts, ends))
     count = np.diff(edges)
     number = np.where(count > 0, np.maximum(count - size + 1, 1), 0)
     first = ranges(edges[:-1], number)

@@ -10,7 +10,7 @@ follows from two prefix sums.  Equal parts have equal hashes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -82,12 +82,12 @@ def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, bounds - bounds[0]
 
 
-def blocks(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """The rows in slices of about ``size`` bytes of text."""
+def blocks(batches: Iterator[pa.RecordBatch], columns: Sequence[str] = ("text",), size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows in slices of about ``size`` bytes of text, over all ``columns`` together."""
     for batch in batches:
         if not batch.num_rows:
             continue
-        _, bounds = flat_bytes(batch.column(column))
+        bounds = sum(flat_bytes(batch.column(x))[1] for x in columns)
         first = 0
         while first < batch.num_rows:
             last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + size, "right")) - 1)
@@ -110,6 +110,18 @@ def word_bounds(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, ends, np.searchsorted(starts, bounds)
 
 
+def word_hashes(data: np.ndarray, values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each word, with ``values`` for the bytes; long texts are hashed part by part."""
+    out, first = np.empty(len(starts), np.uint64), 0
+    while first < len(starts):
+        a = starts[first]
+        last = max(first + 1, int(np.searchsorted(ends, a + BLOCK_BYTES // 4, "right")))
+        sums = prefix_sums(values[data[a : ends[last - 1]]])
+        out[first:last] = part_hashes(sums, starts[first:last] - a, ends[first:last] - a)
+        first = last
+    return out
+
+
 def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The numbers start, start + 1, ... of every range, one after the other."""
     total = int(counts.sum())
