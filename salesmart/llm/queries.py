@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.llm import near_dedup, packing, quality, recompression, suffix_dedup, tokens, topk, url_filter
+from salesmart.llm import near_dedup, packing, quality, recompression, sentence_pieces, suffix_dedup, tokens, topk, url_filter
 
 #: Verdict, host and path of the rules for web addresses.
 ADDRESS_RULES = (
@@ -28,6 +28,12 @@ def tokenizer(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
+def model_file(name: str, folder: str | None = None) -> bytes:
+    """The bytes of a tokenizer model, by default from the folder in TOKENIZER_DIR."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
 def repeated_strings(spark: SparkSession, root: str) -> DataFrame:
     """Per document: what is left once byte strings that occur earlier are cut."""
     return suffix_dedup.repeated_string_report(read(spark, root, "documents"))
@@ -48,6 +54,11 @@ def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
     return tokens.round_trip_report(read(spark, root, "documents"), tokenizer("word_bpe_49k.json"))
 
 
+def piece_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: its tokens in a SentencePiece vocabulary, and the text they decode to."""
+    return sentence_pieces.piece_report(read(spark, root, "documents"), model_file("piece_bpe_32k.model"))
+
+
 def address_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Which pages may be crawled, by their address."""
     return url_filter.judge_addresses(read(spark, root, "pages"), ADDRESS_RULES)
