@@ -16,30 +16,35 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache, partial
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 from salesmart.llm.agenda import merge_by_agenda
+from salesmart.llm.text import blocks, flat_bytes
 
 MARK = "▁"
 """Stands for a space."""
 WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 REMEMBERED, LONGEST = 300_000, 100
 """Words that a worker remembers, and the characters one of them has at most."""
+TEXT_BYTES = 4 << 20
+"""Text whose words are looked up together."""
 NEVER = float("inf")
 MERGE_TYPE, NORMAL, BYTE = 2, 1, 6
 """Numbers of the model's and the pieces' kinds in the file format."""
 
 
 class Words(dict):
-    """What each word of a text becomes: number of ids, ids as text, and decoded characters."""
+    """What each word of a text (with plain spaces) becomes: number of ids, ids as text, and decoded characters."""
 
     def __init__(self, model: PieceModel) -> None:
         self.model = model
 
     def __missing__(self, word: str) -> tuple[int, str, str]:
-        ids = self.model.merged(word)
+        ids = self.model.merged(word.replace(" ", MARK))
         found = len(ids), ",".join(map(str, ids)), self.model.pieces_text(ids)
         if len(word) <= LONGEST:
             if len(self) >= REMEMBERED:
@@ -77,16 +82,16 @@ class PieceModel:
 
     def merged_short(self, word: str) -> list[str]:
         """The pieces of one word; its agenda is a list in the order of the pairs, quick to search while short."""
-        rank, symbols = self.rank.get, [*word]
-        agenda = [rank(a + b, NEVER) for a, b in zip(symbols, symbols[1:], strict=False)]
-        while agenda and (least := min(agenda)) < NEVER:
+        rank, never, symbols = self.rank.get, NEVER, [*word]
+        agenda = [rank(a + b, never) for a, b in zip(word, word[1:], strict=False)]
+        while agenda and (least := min(agenda)) < never:
             i = agenda.index(least)
-            merged = symbols[i] = symbols[i] + symbols[i + 1]
-            del symbols[i + 1], agenda[i]
+            merged = symbols[i] = symbols[i] + symbols.pop(i + 1)
+            del agenda[i]
             if i < len(agenda):
-                agenda[i] = rank(merged + symbols[i + 1], NEVER)
+                agenda[i] = rank(merged + symbols[i + 1], never)
             if i:
-                agenda[i - 1] = rank(symbols[i - 1] + merged, NEVER)
+                agenda[i - 1] = rank(symbols[i - 1] + merged, never)
         return symbols
 
     def merged(self, word: str) -> list[int]:
@@ -96,6 +101,9 @@ class PieceModel:
             pieces = self.merged_short(word)
         else:
             pieces = merge_by_agenda(word, lambda left, right: (rank[left + right], left + right) if left + right in rank else None)
+        out = [*map(self.ids.get, pieces)]
+        if None not in out:
+            return out
         out = []
         for piece in pieces:
             if piece in self.ids:
@@ -109,6 +117,8 @@ class PieceModel:
 
     def pieces_text(self, ids: list[int]) -> str:
         """The characters of all pieces; bytes that make no character become replacement characters."""
+        if self.byte_of.keys().isdisjoint(ids):
+            return "".join(map(self.pieces.__getitem__, ids))
         parts, held = [], b""
         for x in ids:
             if x in self.byte_of:
@@ -138,17 +148,39 @@ def piece_model(source: bytes) -> PieceModel:
     return PieceModel(source)
 
 
+def _words(texts: pa.Array, prefix: bool) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of all texts, with plain spaces, and where each text's begin."""
+    data, bounds = flat_bytes(pc.replace_substring(texts, MARK, " "))
+    if prefix:
+        filled = np.diff(bounds) > 0
+        data = np.insert(data, bounds[:-1][filled], 32)
+        bounds = bounds + np.append(0, np.cumsum(filled))
+    begins = data == 32
+    begins[1:] &= data[:-1] != 32
+    begins[bounds[:-1][np.diff(bounds) > 0]] = True
+    starts = np.append(np.flatnonzero(begins), len(data))
+    words = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
+    return words.dictionary_encode(), np.searchsorted(starts, bounds)
+
+
+def _digests(parts: list[str], words: pa.DictionaryArray, edges: np.ndarray, between: str, first: int) -> list[str]:
+    """A digest of each text, put together from what its words became, from its character ``first`` on."""
+    texts = pc.binary_join(pa.LargeListArray.from_arrays(pa.array(edges), pa.array(parts, pa.large_string()).take(words.indices)), pa.scalar(between, pa.large_string()))
+    return [hashlib.sha256(x.as_buffer()[first:] if first else x.as_buffer()).hexdigest() for x in texts]
+
+
 def _round_trip(source: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     model = piece_model(source)
-    for batch in batches:
-        rows = []
-        for text in batch.column("text"):
-            words = [model.words[x] for x in model.marked(text.as_py() or "")]
-            decoded = "".join([x[2] for x in words]).removeprefix(" " if model.prefix else "")
-            ids = ",".join([x[1] for x in words])
-            rows.append((sum([x[0] for x in words]), hashlib.sha256(ids.encode()).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest()))
-        columns = [pa.array(x) for x in zip(*rows, strict=True)] if rows else [pa.array([], x) for x in (pa.int64(), pa.string(), pa.string())]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), *columns], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+    for block in blocks(batches, size=TEXT_BYTES):
+        words, edges = _words(block.column("text").fill_null(""), bool(model.prefix))
+        found = [model.words[x] for x in words.dictionary.to_pylist()]
+        count = np.array([x[0] for x in found], np.int64)[words.indices.to_numpy()] if found else np.zeros(0, np.int64)
+        columns = [
+            np.diff(np.append(0, np.cumsum(count))[edges]),
+            _digests([x[1] for x in found], words, edges, ",", 0),
+            _digests([x[2] for x in found], words, edges, "", len(model.prefix)),
+        ]
+        yield pa.RecordBatch.from_arrays([block.column("doc_id").cast(pa.int64()), *map(pa.array, columns)], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
 
 def piece_report(docs: DataFrame, source: bytes) -> DataFrame:
