@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.llm import near_dedup, packing, quality, recompression, sentence_pieces, suffix_dedup, tokens, topk, url_filter
+from salesmart.llm import near_dedup, packing, quality, recompression, sentence_pieces, suffix_dedup, tokens, topk, url_filter, whitening
 
 #: Verdict, host and path of the rules for web addresses.
 ADDRESS_RULES = (
@@ -74,6 +74,11 @@ def token_counts(spark: SparkSession, root: str) -> DataFrame:
     return tokens.token_counts(read(spark, root, "documents"), tokenizer("byte_bpe_50k.json"))
 
 
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The sixteen leading whitened components of every vector."""
+    return whitening.whiten(read(spark, root, "embeddings"))
+
+
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Per document: how likely it is good text, learnt from the labelled ones."""
     return quality.quality_report(read(spark, root, "documents"), read(spark, root, "labels"))
