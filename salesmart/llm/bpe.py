@@ -15,14 +15,20 @@ import unicodedata
 from array import array
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
-from itertools import count
+from functools import cached_property, lru_cache
+from itertools import count, islice
 
 import numpy as np
 import regex
 
+from salesmart.llm.agenda import merge_by_agenda
 from salesmart.llm.text import ranges
 
+REMEMBERED = 400_000
+"""Chunks that a worker remembers before it starts anew."""
+LONG = 300
+"""Bytes of a word that is merged by an agenda of its own."""
+
 #: ASCII white space before a chunk belongs to it, as some vocabularies have tokens with a leading space.
 CHUNK = re.compile(rb"[\t-\r ]*[^\t-\r ]+|[\t-\r ]+")
 #: White space outside ASCII can join the white space around it.
@@ -52,6 +58,7 @@ class Vocabulary:
         self.kinds = {x["type"] for x in steps}
         splits = [x["pattern"]["Regex"] for x in spec["pre_tokenizer"].get("pretokenizers", []) if x["type"] == "Split"]
         self.keeps_space = not splits
+        self.forget()
         self.pattern = regex.compile((splits[0] if splits else LEADING_SPACE).replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}"))
 
         symbols = byte_symbols()
@@ -102,6 +109,11 @@ class Vocabulary:
         ids[ends - 1] = self.last[data[ends - 1]]
         word = np.repeat(np.arange(len(words)), size)
         done = []
+        if (size > LONG).any():  # rounds would read these again for each of their many merges
+            for i in np.flatnonzero(size > LONG):
+                merged = merge_by_agenda(ids[ends[i] - size[i] : ends[i]].tolist(), lambda left, right: self.pairs.get(left << 32 | right))
+                done.append((np.full(len(merged), i), np.array(merged)))
+            ids, word = ids[size[word] <= LONG], word[size[word] <= LONG]
         while len(ids):
             pairs = ids[:-1] << 32 | ids[1:]
             found = np.searchsorted(self.keys, pairs)
@@ -126,6 +138,12 @@ class Vocabulary:
         order = np.argsort(word, kind="stable")
         return ids[order], np.searchsorted(word[order], np.arange(len(words) + 1))
 
+    @cached_property
+    def pairs(self) -> dict[int, tuple[int, int]]:
+        """Rank and result of each pair."""
+        ranks = self.ranks[:-1]
+        return dict(zip(self.keys[:-1].tolist(), zip(ranks.tolist(), self.merged[ranks].tolist(), strict=True), strict=True))
+
     def number_chunks(self, texts: list[str | None]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
         """The different chunks, the texts as chunk numbers in one array, and where each text's begin."""
         numbers: dict[bytes, int] = defaultdict(count().__next__)
@@ -141,8 +159,31 @@ class Vocabulary:
         return self.special.get(chunk[1:].decode()) if chunk[:1] == b"\0" else None
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """Token ids of all texts in one array, and where each text's begin.  None is empty."""
-        chunks, sequence, edges = self.number_chunks(texts)
+        """Token ids of all texts in one array, and where each text's begin.  None is empty.
+
+        Chunks are remembered from call to call, up to a bound.
+        """
+        if len(self.chunk_at) > REMEMBERED or len(self.chunk_ids) > 8 * REMEMBERED:
+            self.forget()
+        sequence, edges = array("q"), [0]
+        for text in texts:
+            if text:
+                sequence.extend(map(self.numbers.__getitem__, self.chunks(text)))
+            edges.append(len(sequence))
+        ids, at = self.encode_chunks([*islice(self.numbers, len(self.chunk_at) - 1, None)])
+        self.chunk_at = np.append(self.chunk_at, at[1:] + len(self.chunk_ids))
+        self.chunk_ids = np.append(self.chunk_ids, ids.astype(np.int32))
+        sequence = np.array(sequence, np.int64)
+        size = np.diff(self.chunk_at)[sequence]
+        return self.chunk_ids[ranges(self.chunk_at[sequence], size)], np.append(0, np.cumsum(size))[edges]
+
+    def forget(self) -> None:
+        """Start with no chunks remembered: their numbers, and their token ids in one array."""
+        self.numbers: dict[bytes, int] = defaultdict(count().__next__)
+        self.chunk_ids, self.chunk_at = np.zeros(0, np.int32), np.zeros(1, np.int64)
+
+    def encode_chunks(self, chunks: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all chunks in one array, and where each chunk's begin."""
         words: dict[bytes, int] = defaultdict(count().__next__)
         parts, part_edges, special = array("q"), [0], {}
         for chunk in chunks:
@@ -157,12 +198,8 @@ class Vocabulary:
         size = np.diff(at)
         for i, number in special.items():  # it takes the first place of its spelt-out form
             ids[at[i]], size[i] = number, 1
-
         chosen = np.array(parts, np.int64)
-        ids = ids[ranges(at[chosen], size[chosen])]
-        at = np.append(0, np.cumsum(size[chosen]))[part_edges]
-        size = np.diff(at)[sequence]
-        return ids[ranges(at[sequence], size)], np.append(0, np.cumsum(size))[edges]
+        return ids[ranges(at[chosen], size[chosen])], np.append(0, np.cumsum(size[chosen]))[part_edges]
 
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> Iterator[bytes]:
         """Each text's bytes; malformed UTF-8 becomes the replacement character."""

@@ -7,10 +7,10 @@ sequences almost wholly.  Lengths that are covered less than others gain weight;
 dynamic program over the capacity prices configurations, and almost full ones are used for
 a share of their pieces.
 
-Few distinct lengths may not fill a sequence in any combination.  If the plan has more
-sequences than the tokens need, by more than rounding costs, the program's fractional optimum is therefore computed by
-column generation, with the same pricing, and rounded down; the smaller plan is taken.
-What whole numbers leave over is packed best fit.  The histogram has one row for each
+Some lengths can't fill sequences in any combination.  If the plan has more sequences than
+the tokens need, plain best fit is tried as well, and the program's fractional optimum is
+computed by column generation, with the same pricing, and rounded down; the smallest plan
+is taken.  What whole numbers leave over is packed best fit.  The histogram has one row for each
 length, so this part's size doesn't grow with the corpus.
 
 Pieces are then numbered within their length in parallel and look their place up.
@@ -75,11 +75,12 @@ def price(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def configurations(counts: dict[int, int], capacity: int) -> list[tuple[dict[int, int], int]]:
     """Configurations (length: how many) and how often each is used; together they hold every piece."""
-    plan = almost_full(counts, capacity)
-    tokens = sum(length * count for length, count in counts.items())
-    spare = sequences(plan) - -(-tokens // capacity)
-    if spare <= max((1 - NEAR_BEST) * sequences(plan), len(counts) / 8):  # rounding would cost as much
-        return plan
+    left = np.zeros(capacity + 1, np.int64)
+    left[[*counts]] = [*counts.values()]
+    plan = min(almost_full(counts, capacity), best_fit(left), key=sequences)
+    needed = -(-sum(length * count for length, count in counts.items()) // capacity)
+    if needed >= NEAR_BEST * sequences(plan) or needed + 1 >= sequences(plan):
+        return plan  # no other plan can be noticeably smaller
     return min(plan, rounded(counts, capacity), key=sequences)
 
 

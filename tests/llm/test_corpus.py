@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from salesmart.llm import fingerprints, near_dedup, packing, quality, recompression, repeats, suffix_dedup, tokens, topk, url_filter
+from salesmart.llm.bpe import vocabulary
 from salesmart.llm.queries import tokenizer
 
 SPACE = re.compile("[^\x20\x09-\x0d]+")
@@ -169,6 +170,23 @@ def test_configurations_hold_every_piece():
     assert sum(times for _, times in plan) < 1.05 * sum(size * n for size, n in counts.items()) / 2048
 
 
+def test_plans_are_never_larger_than_best_fit():
+    for n in (50, 1000, 10_000):
+        counts = Counter(np.random.default_rng(n).integers(300, 1500, n).tolist())
+        left = np.zeros(2049, np.int64)
+        left[[*counts]] = [*counts.values()]
+        assert packing.sequences(packing.configurations(counts, 2048)) <= packing.sequences(packing.best_fit(left))
+
+
+def test_very_long_words_are_merged_as_in_the_library():
+    texts = ["".join(np.random.default_rng(1).choice([*"abcdeinth"], 50_000)), "a" * 5001, "the" * 3000 + " x"]
+    for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
+        own, library = vocabulary(tokenizer(name)), Tokenizer.from_str(tokenizer(name))
+        ids, bounds = own.encode(texts)
+        for text, a, b in zip(texts, bounds, bounds[1:], strict=False):
+            assert ids[a:b].tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("times", [1, 1000])
 def test_few_lengths_that_fill_no_sequence_are_packed_well(times):
     counts = {1030: 6 * times, 530: 6 * times, 520: 6 * times, 490: 12 * times}
