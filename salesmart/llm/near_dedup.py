@@ -15,7 +15,9 @@ that aren't both linked with the hub can only be linked with each other
 
 * if they share a shingle that the hub lacks.  They are indexed again by these shingles,
   the rarest first and only as many as linked sets can differ in, and such pairs are
-  compared if the counts known by then allow a link; or
+  compared if the counts known by then allow a link.  A document does so only under hubs
+  that have half of its shingles; linked ones meet under several, with the same certainty
+  as in the index; or
 * if both are smaller than the hub and lie mostly within it.  Such members are a new group
   with a hub of its own.
 
@@ -101,6 +103,7 @@ def _links(texts: DataFrame, members: DataFrame, size: int, percent: int) -> Dat
     """
     kind = members.schema["head"].dataType.simpleString()
     links = roots = None
+    texts = stored(texts.join(members.select(F.col("head").alias("doc")).distinct(), "doc").groupBy("doc").agg(F.min("text").alias("text")))
 
     def compared(pairs: DataFrame) -> DataFrame:
         both = pairs.join(texts.toDF("head", "text"), "head").join(texts.toDF("hub", "other"), "hub").select(*pairs.columns, "text", "other")
@@ -121,7 +124,8 @@ def _links(texts: DataFrame, members: DataFrame, size: int, percent: int) -> Dat
         found = compared(members.join(hubs, "grp").where("head != hub").select("head", "n", "weight", "hub", "hub_n").distinct())
         connected(found)
 
-        own = placed(found).select("head", "root", "n", "hub", (F.col("n") - F.size("outside")).alias("inside"), F.explode("outside").alias("element"))
+        close = 2 * F.size("outside") <= F.col("n")  # linked sets also meet under a hub that has half of each
+        own = placed(found.where(close)).select("head", "root", "n", "hub", (F.col("n") - F.size("outside")).alias("inside"), F.explode("outside").alias("element"))
         own = own.withColumn("grp", F.xxhash64("hub", "element")).drop("element")
         often = own.groupBy("grp").agg(F.count("*").alias("often"), F.min("root").alias("least"), F.max("root").alias("most")).where("often > 1")
         often = often.select("grp", "often", (F.col("least") < F.col("most")).alias("open"))
