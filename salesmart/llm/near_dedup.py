@@ -108,7 +108,7 @@ def _links(texts: DataFrame, members: DataFrame, size: int, percent: int) -> Dat
     def compared(pairs: DataFrame) -> DataFrame:
         both = pairs.join(texts.toDF("head", "text"), "head").join(texts.toDF("hub", "other"), "hub").select(*pairs.columns, "text", "other")
         schema = ", ".join(f"{x} {kind if x in ('head', 'hub') else 'long'}" for x in pairs.columns)
-        return stored(both.mapInArrow(partial(_compare, size, percent), f"{schema}, near boolean, outside array<long>"))
+        return both.mapInArrow(partial(_compare, size, percent), f"{schema}, near boolean, outside array<long>")
 
     def connected(found: DataFrame) -> None:
         nonlocal links, roots
@@ -120,27 +120,33 @@ def _links(texts: DataFrame, members: DataFrame, size: int, percent: int) -> Dat
         return rows.join(roots, F.col("head") == F.col("node"), "left").withColumn("root", F.coalesce("root", "head")).drop("node")
 
     while True:
-        hubs = members.groupBy("grp").agg(F.max(F.struct("weight", "n", "head")).alias("x")).select("grp", F.col("x.head").alias("hub"), F.col("x.n").alias("hub_n"))
-        found = compared(members.join(hubs, "grp").where("head != hub").select("head", "n", "weight", "hub", "hub_n").distinct())
+        hubs = members.groupBy("grp").agg(F.max(F.struct("weight", "n", "head")).alias("x")).select("grp", F.col("x.head").alias("hub"), F.col("x.n").alias("hub_n"), F.col("x.weight").alias("hub_weight"))
+        found = stored(compared(members.join(hubs, "grp").where("head != hub").select("head", "n", "weight", "hub", "hub_n", "hub_weight").distinct()))
         connected(found)
 
         close = 2 * F.size("outside") <= F.col("n")  # linked sets also meet under a hub that has half of each
+        main = found.where(close).groupBy("head").agg(F.max(F.struct("hub_weight", "hub", "hub_n")).alias("main"))
         own = placed(found.where(close)).select("head", "root", "n", "hub", (F.col("n") - F.size("outside")).alias("inside"), F.explode("outside").alias("element"))
         own = own.withColumn("grp", F.xxhash64("hub", "element")).drop("element")
         often = own.groupBy("grp").agg(F.count("*").alias("often"), F.min("root").alias("least"), F.max("root").alias("most")).where("often > 1")
         often = often.select("grp", "often", (F.col("least") < F.col("most")).alias("open"))
         shared = own.join(often, "grp").groupBy("head", "root", "n", "hub", "inside").agg(F.array_sort(F.collect_list(F.struct("often", "grp", "open"))).alias("shared"))
-        shared = shared.select("head", "root", "n", "inside", F.size("shared").alias("more"), F.posexplode("shared").alias("at", "x"))
+        shared = shared.select("head", "root", "n", "hub", "inside", F.size("shared").alias("more"), F.posexplode("shared").alias("at", "x"))
         rest = F.col("inside") + F.col("more") - F.col("at")  # shingles that no other member has come first, then the rarest
-        finer = stored(shared.withColumn("rest", rest).where(F.col("x.open") & (100 * F.col("rest") >= percent * F.col("n"))).select("x.grp", "head", "root", "n", "inside", "more", "rest"))
+        finer = shared.withColumn("rest", rest).where(F.col("x.open") & (100 * F.col("rest") >= percent * F.col("n"))).join(main, "head")
+        finer = stored(finer.select("x.grp", "head", "root", "n", "hub", "main", "inside", "more", "rest"))
         common = F.least(F.least("a.inside", "b.inside") + F.least("a.more", "b.more"), "a.rest", "b.rest")
         possible = (100 + percent) * common >= percent * (F.col("a.n") + F.col("b.n"))
-        pairs = finer.alias("a").join(finer.alias("b"), (F.col("a.grp") == F.col("b.grp")) & (F.col("a.root") != F.col("b.root")) & (F.col("a.head") > F.col("b.head")) & possible)
+        # What has to hold under every hub is tested first under the heaviest, if it is the same for both.
+        there = (F.col("a.main.hub") != F.col("b.main.hub")) | (F.col("a.hub") == F.col("a.main.hub")) | (F.col("a.main.hub_n") > F.greatest("a.n", "b.n"))
+        apart = (F.col("a.root") != F.col("b.root")) & (F.col("a.head") > F.col("b.head"))
+        pairs = finer.alias("a").join(finer.alias("b"), (F.col("a.grp") == F.col("b.grp")) & apart & there & possible)
         more = compared(pairs.select(F.col("a.head").alias("head"), F.col("b.head").alias("hub")).distinct())
-        if not more.where("near").isEmpty():
+        more = stored(more.where("near").select("head", "hub", "near"))
+        if not more.isEmpty():
             connected(more)
 
-        within = placed(found.where((F.col("n") < F.col("hub_n")) & (100 * (F.col("n") - F.size("outside")) >= percent * F.col("n"))).drop("near", "outside"))
+        within = placed(found.where((F.col("n") < F.col("hub_n")) & (100 * (F.col("n") - F.size("outside")) >= percent * F.col("n"))).drop("near", "outside", "hub_weight"))
         split = within.groupBy("hub").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most").select("hub")
         members = stored(within.join(split, "hub").select(F.xxhash64("hub").alias("grp"), "head", "n", "weight"))
         if members.isEmpty():
