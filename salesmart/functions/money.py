@@ -95,6 +95,21 @@ def yoy_pct(cur: Column, prev: Column, places: int = 2) -> Column:
 
 
 
+def mean_change_pct(total: Column, count: Column, total_before: Column, count_before: Column) -> Column:
+    """How much a mean of money values changed, in percent with 2 places; NULL without an earlier mean or if it is 0.
+
+    From exact sums and counts in whole numbers, rounded half away from zero once.
+    """
+    def product(money_sum: Column, number: Column) -> Column:
+        return (money_sum * 100).cast("decimal(25,0)") * number.cast("decimal(12,0)")
+
+    base = product(total_before, count)
+    change = product(total, count_before) - base
+    size = F.when((base != 0) & (count_before != 0), F.abs(base).cast("decimal(33,0)"))
+    rounded = F.call_function("div", F.abs(change).cast("decimal(32,0)") * F.lit(20000).cast("decimal(5,0)") + size, size * 2)
+    return rounded.cast("double") / 100 * F.signum(change.cast("double")) * F.signum(base.cast("double"))
+
+
 def mean(c: str | Column) -> Column:
     """Unrounded mean of money values as double: their exact sum over their number."""
     return F.try_divide(F.sum(_col(c)).cast("double"), F.count(_col(c)))

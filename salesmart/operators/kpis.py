@@ -39,19 +39,20 @@ def kpi_revenue(v: DataFrame, cy: int = 2024, py: int = 2023) -> DataFrame:
         _sum0(F.when(_year(cy), _amount())).alias("revenue_cy"),
         _sum0(F.when(_year(py), _amount())).alias("_rev_py"),
         money.mean(F.when(_year(cy), _amount())).alias("_aov_cy"),
-        money.mean(F.when(_year(py), _amount())).alias("_aov_py"),
+        F.count(F.when(_year(cy), _amount())).alias("_n_cy"),
+        F.count(F.when(_year(py), _amount())).alias("_n_py"),
         F.count_distinct(F.when(_year(cy), F.col("customer_id"))).alias("_cust_cy"),
         F.count_distinct(F.when(_year(py), F.col("customer_id"))).alias("_cust_py"),
     )
     rpc_cy = money.exact_quotient(F.col("revenue_cy"), F.col("_cust_cy"))
-    rpc_py = money.exact_quotient(F.col("_rev_py"), F.col("_cust_py"))
+    change = lambda n: money.mean_change_pct(F.col("revenue_cy"), F.col(f"{n}_cy"), F.col("_rev_py"), F.col(f"{n}_py"))
     return agg.select(
         "revenue_cy",
         money.yoy_pct(F.col("revenue_cy"), F.col("_rev_py")).alias("revenue_yoy_pct"),
         F.col("_aov_cy").cast("double").alias("aov_cy"),
-        money.yoy_pct(F.col("_aov_cy"), F.col("_aov_py")).alias("aov_yoy_pct"),
+        change("_n").alias("aov_yoy_pct"),
         rpc_cy.cast("double").alias("rpc_cy"),
-        money.yoy_pct(rpc_cy, rpc_py).alias("rpc_yoy_pct"),
+        change("_cust").alias("rpc_yoy_pct"),
     )
 
 

@@ -80,6 +80,38 @@ def base_measures_by_month(w: DataFrame, calendar: DataFrame) -> DataFrame:
 DATE_SLICERS = ("year", "quarter")
 
 
+HISTORY = ("revenue_py", "revenue_ytd", "revenue_py_ytd", "yoy_growth", "mom_growth", "revenue_rolling_3m")
+
+
+def dense_months(monthly: DataFrame, spine: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Every calendar month for every value of ``by``, with the columns of ``monthly`` where it has the month."""
+    # The months between the spine's first and last, restricted to spine months by a bounded broadcast.
+    bounds = spine.agg(F.struct(F.min("_mi").alias("lo"), F.max("_mi").alias("hi"))).scalar()
+    grid = monthly.select(*by).distinct().select(*by, F.explode(F.sequence(bounds.getField("lo"), bounds.getField("hi"))).alias("_mi"))
+    grid = grid.join(F.broadcast(spine), "_mi")
+    # NULL is a value of an attribute here, so match it null-safely.
+    keys = [*by, "_mi"]
+    right = monthly.withColumnsRenamed({c: f"_k_{c}" for c in keys})
+    cond = [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in by] + [F.col("_mi") == F.col("_k__mi")]
+    return grid.join(right, cond, "left").drop(*[f"_k_{c}" for c in keys])
+
+
+def with_history(m: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add HISTORY, the measures that look at other months, to dense months with a revenue."""
+    series = Window.partitionBy(*by).orderBy("_mi")
+    ytd_w = Window.partitionBy(*by, "year").orderBy("_mi").rowsBetween(Window.unboundedPreceding, 0)
+    r = F.col("revenue")
+    out = m.withColumn("revenue_ytd", F.sum(r).over(ytd_w).cast(R_TYPE)).select(
+        "*",
+        F.sum("revenue").over(series.rangeBetween(-12, -12)).cast(R_TYPE).alias("revenue_py"),
+        F.sum("revenue_ytd").over(series.rangeBetween(-12, -12)).cast(R_TYPE).alias("revenue_py_ytd"),
+        F.sum("revenue").over(series.rangeBetween(-1, -1)).alias("_prev"),
+        F.sum("revenue").over(series.rangeBetween(-2, 0)).cast(R_TYPE).alias("revenue_rolling_3m"),
+    )
+    growth = {"yoy_growth": money.ratio(r - F.col("revenue_py"), F.col("revenue_py")), "mom_growth": money.ratio(r - F.col("_prev"), F.col("_prev"))}
+    return out.withColumns(growth).drop("_prev")
+
+
 def time_measures(
     w: DataFrame,
     calendar: DataFrame,
@@ -98,48 +130,9 @@ def time_measures(
     rows = w.where(F.col("order_date").isNotNull() & slicer_filter(slicers))
     monthly = rows.groupBy(*by, _mi().alias("_mi")).agg(revenue().alias("_rev"))
     spine = month_spine(calendar)
-    if by:
-        # Every calendar month for every attribute value: the months between the
-        # spine's first and last, restricted to spine months by a bounded broadcast.
-        bounds = spine.agg(F.struct(F.min("_mi").alias("lo"), F.max("_mi").alias("hi"))).scalar()
-        grid = monthly.select(*by).distinct().select(
-            *by, F.explode(F.sequence(bounds.getField("lo"), bounds.getField("hi"))).alias("_mi")
-        )
-        grid = grid.join(F.broadcast(spine), "_mi")
-        # NULL is a value of an attribute here, so match it null-safely.
-        right = monthly.select(*[F.col(c).alias(f"_k_{c}") for c in by], F.col("_mi").alias("_k_mi"), "_rev")
-        cond = [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in by] + [F.col("_mi") == F.col("_k_mi")]
-        m = grid.join(right, cond, "left").select(*by, "year", "month", "_mi", "_rev")
-    else:
-        m = _on_spine(spine, monthly)
+    m = dense_months(monthly, spine, by) if by else _on_spine(spine, monthly)
     m = m.select(*by, "year", "month", "_mi", F.coalesce("_rev", F.lit(0)).cast(R_TYPE).alias("revenue"))
-    series = Window.partitionBy(*by).orderBy("_mi")
-    ytd_w = Window.partitionBy(*by, "year").orderBy("_mi").rowsBetween(Window.unboundedPreceding, 0)
-    with_ytd = m.select("*", F.sum("revenue").over(ytd_w).cast(R_TYPE).alias("revenue_ytd"))
-    r = F.col("revenue")
-    out = with_ytd.select(
-        *by,
-        "year",
-        "month",
-        "revenue",
-        F.sum("revenue").over(series.rangeBetween(-12, -12)).cast(R_TYPE).alias("revenue_py"),
-        "revenue_ytd",
-        F.sum("revenue_ytd").over(series.rangeBetween(-12, -12)).cast(R_TYPE).alias("revenue_py_ytd"),
-        F.sum("revenue").over(series.rangeBetween(-1, -1)).alias("_prev"),
-        F.sum("revenue").over(series.rangeBetween(-2, 0)).cast(R_TYPE).alias("revenue_rolling_3m"),
-    )
-    out = out.select(
-        *by,
-        "year",
-        "month",
-        "revenue",
-        "revenue_py",
-        "revenue_ytd",
-        "revenue_py_ytd",
-        money.ratio(r - F.col("revenue_py"), F.col("revenue_py")).alias("yoy_growth"),
-        money.ratio(r - F.col("_prev"), F.col("_prev")).alias("mom_growth"),
-        "revenue_rolling_3m",
-    )
+    out = with_history(m, by).select(*by, "year", "month", "revenue", *HISTORY)
     quarter = F.floor((F.col("month") - 1) / 3) + 1
     for name, values in date_slicers.items():
         vals = list(values) if isinstance(values, (list, tuple, set, frozenset)) else [values]

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import inspect
 
-from salesmart.plans import bi, eda, elt, etl, incremental, kpi, reports, sql_queries
+from salesmart.plans import bi, eda, elt, etl, incremental, insights, kpi, reports, sql_queries
 
-_MODULES = (etl, sql_queries, elt, eda, kpi, bi, reports, incremental)
+_MODULES = (etl, sql_queries, elt, eda, kpi, bi, reports, incremental, insights)
 
 
 def jobs() -> dict:

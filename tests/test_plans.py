@@ -17,6 +17,7 @@ WRITERS = {
     "streaming_monthly_revenue",
     "fact_merge_by_order",
     "calendar_spine",
+    "fact_quarantine",
 }
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
