@@ -59,7 +59,7 @@ def _judge(index: dict[str, list[tuple[re.Pattern, Rule]]], batches: Iterator[pa
         rows = []
         for url in batch.column("url").to_pylist():
             host, path = parts(url)
-            address = f"{host}\n{path}"
+            address = host + path
             found = {*TOKEN.findall(f"{host}/{path}")} & index.keys()
             fitting = [rule for token in found for pattern, rule in index[token] if pattern.match(address)]
             rule = max(fitting, key=lambda x: len(x.text), default=None)
@@ -82,5 +82,5 @@ def judge_addresses(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     index = defaultdict(list)
     for rule in rules:
         rarest = min(rule.tokens(), key=lambda x: (often.get(x, 0), x))
-        index[rarest].append((re.compile(rf"(?:[^\n]*\.)?{re.escape(rule.host)}\n{re.escape(rule.path)}"), rule))
+        index[rarest].append((re.compile(rf"(?:[^/]*\.)?{re.escape(rule.host)}(?=/|\Z){re.escape(rule.path)}"), rule))
     return pages.mapInArrow(partial(_judge, dict(index)), "page_id long, host string, path string, rule string, verdict string")

@@ -213,12 +213,12 @@ def test_top_scores(spark):
 
 
 def test_address_rules(spark):
-    urls = ["http://WWW.Example.com/en/a?b", "https://x.example.com/en/", "ftp://com/", "http://badexample.com", "x", None, "http://a.net/fr/1#/es/", "http://spam-farm.org/"]
+    urls = ["http://WWW.Example.com/en/a?b", "https://x.example.com/en/", "ftp://com/", "http://badexample.com", "x", None, "http://a.net/fr/1#/es/", "http://spam-farm.org/", "http://a\nb.net/fr/"]
     rules = [url_filter.Rule(*x) for x in (("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"), ("block", "net", "/fr/"))]
     rows = url_filter.judge_addresses(spark.createDataFrame(enumerate(urls), "page_id long, url string"), rules).orderBy("page_id").collect()
     assert [(x.rule, x.verdict) for x in rows] == [
         ("www.example.com/en/", "allow"), ("example.com/en/", "block"), ("com/", "allow"), (None, "allow"),
-        (None, "allow"), (None, "allow"), ("net/fr/", "block"), (None, "block"),
+        (None, "allow"), (None, "allow"), ("net/fr/", "block"), (None, "block"), ("net/fr/", "block"),
     ]
     assert (rows[0].host, rows[0].path) == ("www.example.com", "/en/a")
 
