@@ -25,7 +25,7 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 
 
 def distinct_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Cut strings of 100 or more bytes that occur earlier; drop documents that this empties."""
+    """Cut strings of 100 or more bytes that occur earlier; drop documents without any text left, blank ones included."""
     return suffix_dedup.cut_repeated_strings(docs).where("trim(text) != ''")
 
 
