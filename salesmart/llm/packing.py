@@ -78,9 +78,9 @@ def configurations(counts: dict[int, int], capacity: int) -> list[tuple[dict[int
     left = np.zeros(capacity + 1, np.int64)
     left[[*counts]] = [*counts.values()]
     plan = min(almost_full(counts, capacity), best_fit(left), key=sequences)
-    needed = -(-sum(length * count for length, count in counts.items()) // capacity)
-    if needed >= NEAR_BEST * sequences(plan) or needed + 1 >= sequences(plan):
-        return plan  # no other plan can be noticeably smaller
+    spare = sequences(plan) - -(-sum(length * count for length, count in counts.items()) // capacity)
+    if spare <= max((1 - NEAR_BEST) * sequences(plan), len(counts) / 8):  # rounding would cost as much
+        return plan
     return min(plan, rounded(counts, capacity), key=sequences)
 
 
