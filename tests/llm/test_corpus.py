@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from salesmart.llm import fingerprints, near_dedup, packing, quality, recompression, repeats, suffix_dedup, tokens, topk, url_filter
 from salesmart.llm.bpe import vocabulary
-from salesmart.llm.queries import tokenizer
+from salesmart.llm.queries import ADDRESS_RULES, tokenizer
 
 SPACE = re.compile("[^\x20\x09-\x0d]+")
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, version string, row int"
@@ -223,6 +223,23 @@ def test_address_rules(spark):
     assert (rows[0].host, rows[0].path) == ("www.example.com", "/en/a")
 
 
+def test_addresses_equal_a_check_of_every_rule(spark):
+    # Addresses made up for the test.
+    hosts = ["Casino.example.org", "my-casino-7.net", "casinoroyale.org", "free-music-download.com", "free.download.com", "x.org", "www.bets.com", "a.example.com", "ads-x.org", "loads.org"]
+    urls = [f"http://{host}{path}" for host in hosts for path in ("", "/", "/en/a", "/es/casino", "?q=://porn.org/")] + [None, "casino.org", "://"]
+    pages = spark.createDataFrame([*enumerate(urls)], "page_id long, url string").repartition(3)
+    rules = ADDRESS_RULES
+    found = {x.page_id: x for x in url_filter.judge_addresses(pages, rules).collect()}
+    for i, url in enumerate(urls):
+        host, path = url_filter.parts(url)
+        fitting = [x for x in rules if f".{host}".endswith(f".{x.host}") and path.startswith(x.path)]
+        rule = max(fitting, key=lambda x: len(x.text), default=None)
+        junk = any(x in host for x in ("casino.", "-casino-", "free-music-download", "bets", "ads-"))
+        assert (found[i].host, found[i].path, found[i].rule) == (host, path, rule and rule.text)
+        assert found[i].verdict == (rule.verdict if rule else "block" if junk else "allow")
+    assert found[5].category == "gambling" and found[25].category is None
+
+
 def test_fingerprints_estimate_generalised_jaccard(spark):
     one, two = sentence(8, 900), sentence(9, 900)
     rows = [(1, one, one[: len(one) // 2] + two), (2, None, " "), (3, one, one), (4, one, None)]
