@@ -71,8 +71,9 @@ def slice_measures(
     return measures.slice_measures(StarSchema(spark, root).wide, measure_names, by, slicers)
 
 
-def executive_summary(spark: SparkSession, root: str, year: int = 2024) -> DataFrame:
-    return dashboards.executive_summary(StarSchema(spark, root).joined(), year)
+def executive_summary(spark: SparkSession, root: str, year: int = 2024, ytd_target: int | None = None) -> DataFrame:
+    """A year's revenue, orders and average order against the year before and, if given, a revenue target."""
+    return dashboards.executive_summary(StarSchema(spark, root).joined(), year, ytd_target)
 
 
 def customer_table(spark: SparkSession, root: str) -> DataFrame:

@@ -83,10 +83,10 @@ def test_dashboard_data_equals_the_single_reports(spark, root):
     assert len(found) == len(rows)
     s = StarSchema(spark, root)
     w = s.wide.checkpoint()
-    summary = bi.executive_summary(spark, root, 2024).first()
+    summary = bi.executive_summary(spark, root, 2024, ytd_target=1000).first()
     for name in ("revenue", "revenue_growth", "orders", "orders_growth", "aov", "aov_growth"):
         assert found[2024, "cards", None, None, name] == pytest.approx(summary[name] if summary[name] is None else float(summary[name]))
-    assert found[2024, "target", None, None, "progress"] == pytest.approx(float(summary.revenue) / 1000)
+    assert found[2024, "target", None, None, "progress"] == pytest.approx(float(summary.revenue) / 1000) == summary.ytd_vs_target
 
     dated = w.where("order_year is not null")
     for visual, labels in {"discounts": ["discount_pct"], "channels": ["channel"], "statuses": ["channel", "status"], "tiers": ["tier"]}.items():
