@@ -41,3 +41,12 @@ def test_kpis_skip_the_customer_join(spark, small_root):
     assert "dim_products.parquet" not in _scans(kpi.kpi_revenue(spark, small_root))
     assert "dim_products.parquet" in _scans(kpi.kpi_category_share(spark, small_root))
     assert "dim_customers.parquet" in _scans(eda.city_tier_matrix(spark, small_root))
+
+
+def test_first_rows_are_found_in_all_shuffle_partitions(spark):
+    from salesmart.operators import clean
+
+    rows = spark.range(1000).selectExpr("id % 900 as key", "'file' as _src_file", "id as _src_row")
+    first = clean.dedup_first(rows, ["key"])
+    assert first.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert {x.key: x._src_row for x in first.collect()} == {k: k for k in range(900)}
