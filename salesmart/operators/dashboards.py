@@ -98,7 +98,10 @@ def discount_waterfall(w: DataFrame) -> DataFrame:
 
 
 def time_drilldown(w: DataFrame) -> DataFrame:
-    """R, distinct orders and AOV at year, quarter, month and total level."""
+    """R, distinct orders and AOV at year, quarter, month and total level.
+
+    A clean sale is one order with one date, so orders are told apart once and then add up.
+    """
     dated = w.where(F.col("order_date").isNotNull()).select(
         F.year("order_date").alias("year"),
         F.quarter("order_date").alias("quarter"),
@@ -108,8 +111,9 @@ def time_drilldown(w: DataFrame) -> DataFrame:
         "unit_price",
         "discount_pct",
     )
-    agg = dated.rollup("year", "quarter", "month").agg(
-        revenue().alias("revenue"), F.count_distinct("order_id").alias("orders"), F.grouping_id().alias("_gid")
+    orders = dated.groupBy("order_id", "year", "quarter", "month").agg(revenue().alias("revenue"))
+    agg = orders.rollup("year", "quarter", "month").agg(
+        F.sum("revenue").cast(R_TYPE).alias("revenue"), F.count("*").alias("orders"), F.grouping_id().alias("_gid")
     )
     level = (
         F.when(F.col("_gid") == 0, "month")

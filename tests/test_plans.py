@@ -50,3 +50,10 @@ def test_first_rows_are_found_in_all_shuffle_partitions(spark):
     first = clean.dedup_first(rows, ["key"])
     assert first.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert {x.key: x._src_row for x in first.collect()} == {k: k for k in range(900)}
+
+
+def test_drilldown_levels_add_up_orders(spark, small_root):
+    from salesmart.plans import bi
+
+    expand = [x for x in _scans(bi.time_drilldown(spark, small_root)).splitlines() if "Expand" in x]
+    assert expand and not any("order_id" in x for x in expand)
