@@ -55,52 +55,47 @@ def revenue_bridge(raw_fact: DataFrame, customers: DataFrame, products: DataFram
 def relationship_audit(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """For each dimension: sales with no key, a known key or an unknown one, and keys stored more than once.
 
-    Sales are counted per key before they meet a dimension, so a key that very many share is
-    one row there.  ``repairable_rows`` have an unknown key that is known apart from letter
-    case and outer white space.
+    Sales and dimension rows are summed up together, by key and then by its plain form, so
+    each is read once, nothing is joined and a key that very many share is one row.
+    ``repairable_rows`` have an unknown key that is known apart from letter case and outer
+    white space.  Rows of a repeated key are compared by a 64-bit hash.
     """
-    columns = [column for _, column in RELATIONSHIPS.values()]
-    dimension = F.coalesce(*[F.when(F.grouping(column) == 0, name) for name, (_, column) in RELATIONSHIPS.items()])
-    used = fact.select(*[F.col(c).cast("string").alias(c) for c in columns], "total_amount").groupingSets([[c] for c in columns], *columns).agg(
-        dimension.alias("dimension"), F.count("*").alias("rows"), F.sum("total_amount").alias("amount")
-    )
-    used = used.select("dimension", F.coalesce(*columns).alias("key"), "rows", "amount")
-
-    known = None
+    none = F.lit(0).cast("bigint")
+    uses = F.array(*[F.struct(F.lit(name).alias("dimension"), F.col(column).cast("string").alias("key")) for name, (_, column) in RELATIONSHIPS.items()])
+    rows = fact.select(F.inline(uses), F.lit(1).cast("bigint").alias("rows"), F.col("total_amount").alias("amount"), none.alias("copies"), F.lit(None).cast("bigint").alias("content"))
     for name, (key, _) in RELATIONSHIPS.items():
-        row = F.struct(*dimensions[name].columns)
-        keys = dimensions[name].where(F.col(key).isNotNull()).groupBy(F.col(key).cast("string").alias("key")).agg(
-            F.count("*").alias("copies"), (~F.min(row).eqNullSafe(F.max(row))).alias("differ")
-        )
-        keys = keys.select(F.lit(name).alias("dimension"), "*")
-        known = keys if known is None else known.union(keys)
-
-    plain = F.lower(text.strip_ws("key"))
-    alike = known.where("dimension != 'dim_date'").select("dimension", plain.alias("plain"), F.lit(True).alias("alike")).distinct()
-    matched = used.join(known.select("dimension", "key", "copies"), ["dimension", "key"], "left").withColumn("plain", plain).join(alike, ["dimension", "plain"], "left")
-    orphan = F.col("key").isNotNull() & F.col("copies").isNull()
-
-    def rows(when):
-        return F.sum(F.when(when, F.col("rows")).otherwise(0))
-
-    sales = matched.groupBy("dimension").agg(
-        rows(F.col("key").isNull()).alias("null_rows"),
-        rows(F.col("copies").isNotNull()).alias("matched_rows"),
-        rows(orphan).alias("orphan_rows"),
-        F.sum(F.when(orphan, F.col("amount"))).alias("orphan_amount"),
-        rows(orphan & F.col("alike")).alias("repairable_rows"),
+        stored = dimensions[name]
+        # The hash passes over NULLs, so where they stand is hashed too.
+        content = F.xxhash64(*stored.columns, *[F.col(c).isNull() for c in stored.columns])
+        copies = F.col(key).isNotNull().cast("bigint")
+        # A row without a key only makes sure that the dimension is listed.
+        listed = fact.sparkSession.range(1).select(F.lit(name), F.lit(None).cast("string"), none, F.lit(None).cast("decimal(18,2)"), none, F.lit(None).cast("bigint"))
+        rows = rows.union(stored.select(F.lit(name), F.col(key).cast("string"), none, F.lit(None).cast("decimal(18,2)"), copies, F.when(copies > 0, content))).union(listed)
+
+    keys = rows.groupBy("dimension", "key").agg(
+        F.sum("rows").alias("rows"), F.sum("amount").alias("amount"), F.sum("copies").alias("copies"), (F.min("content") != F.max("content")).alias("differ")
     )
-    repeats = known.groupBy("dimension").agg(F.count_if(F.col("copies") > 1).alias("repeated_keys"), F.count_if("differ").alias("conflicting_keys"))
-    names = fact.sparkSession.range(1).select(F.explode(F.array(*[F.lit(x) for x in RELATIONSHIPS])).alias("dimension"))
-    counts = {c: F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("null_rows", "matched_rows", "orphan_rows", "repairable_rows", "repeated_keys", "conflicting_keys")}
-    return names.join(sales, "dimension", "left").join(repeats, "dimension", "left").select(
-        "dimension",
-        counts["null_rows"],
-        counts["matched_rows"],
-        counts["orphan_rows"],
-        F.coalesce("orphan_amount", F.lit(0)).cast("decimal(38,2)").alias("orphan_amount"),
-        counts["repairable_rows"],
-        counts["repeated_keys"],
-        counts["conflicting_keys"],
-        (F.coalesce("repeated_keys", F.lit(0)) == 0).alias("many_to_one"),
+    missing, known = F.col("key").isNull(), F.col("copies") > 0
+    alike = keys.groupBy("dimension", F.lower(text.strip_ws("key")).alias("plain")).agg(
+        F.sum(F.when(missing, F.col("rows"))).alias("null_rows"),
+        F.sum(F.when(known, F.col("rows"))).alias("matched_rows"),
+        F.sum(F.when(~missing & ~known, F.col("rows"))).alias("orphan_rows"),
+        F.sum(F.when(~missing & ~known, F.col("amount"))).alias("orphan_amount"),
+        F.max(known).alias("known"),
+        F.count_if(F.col("copies") > 1).alias("repeated_keys"),
+        F.count_if("differ").alias("conflicting_keys"),
+    )
+
+    def total(column):
+        return F.coalesce(F.sum(column), F.lit(0)).cast("bigint")
+
+    return alike.groupBy("dimension").agg(
+        total("null_rows").alias("null_rows"),
+        total("matched_rows").alias("matched_rows"),
+        total("orphan_rows").alias("orphan_rows"),
+        F.coalesce(F.sum("orphan_amount"), F.lit(0)).cast("decimal(38,2)").alias("orphan_amount"),
+        total(F.when(F.col("known"), F.col("orphan_rows"))).alias("repairable_rows"),
+        total("repeated_keys").alias("repeated_keys"),
+        total("conflicting_keys").alias("conflicting_keys"),
+        (total("repeated_keys") == 0).alias("many_to_one"),
     )

@@ -63,6 +63,12 @@ def test_audit_of_hand_worked_keys(spark):
     }
 
 
+def test_audit_joins_nothing(spark, small_root):
+    s = StarSchema(spark, small_root)
+    audit = reconcile.relationship_audit(s.raw("fact_sales"), {name: s.raw(name) for name in reconcile.RELATIONSHIPS})
+    assert "Join" not in audit._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_cube_equals_distinct_counts_of_each_slice(spark, root):
     cube = insights.slicer_cube(spark, root)
     assert cube.select("slicers").distinct().count() == 32
