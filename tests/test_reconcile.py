@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from salesmart.operators import measures, reconcile
+from salesmart.operators import cube, measures, reconcile
 from salesmart.plans import bi, elt, etl, insights
 from salesmart.plans.tables import StarSchema
 
@@ -69,6 +69,14 @@ def test_audit_joins_nothing(spark, small_root):
     assert "Join" not in audit._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_cube_looks_customers_up_after_summing(spark):
+    columns = "order_id, customer_id, order_year, order_quarter, category, status, qty, unit_price, discount_pct"
+    w = spark.sql(f"select * from values ('O1', 'C1', 2024, 1, 'x', 'Delivered', 2, 5.00bd, 0), ('O2', 'C1', 2024, 1, 'x', 'Returned', 1, 7.00bd, null), ('O3', 'C2', 2024, 2, 'x', null, 1, 9.00bd, 0) t({columns})")
+    customers = spark.sql("select 'C1' as customer_id, 'Here' as city, 'Gold' as tier")
+    found = {(x.slicers, x.city): (x.revenue, x.orders, x.customers, x.repeat_customers) for x in cube.slicer_cube(w, customers).where("slicers in ('', 'city')").collect()}
+    assert found == {("", None): (26, 3, 2, 1), ("city", "Here"): (17, 2, 1, 1), ("city", None): (9, 1, 1, 0)}
+
+
 def test_cube_equals_distinct_counts_of_each_slice(spark, root):
     cube = insights.slicer_cube(spark, root)
     assert cube.select("slicers").distinct().count() == 32
