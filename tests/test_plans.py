@@ -57,3 +57,11 @@ def test_drilldown_levels_add_up_orders(spark, small_root):
 
     expand = [x for x in _scans(bi.time_drilldown(spark, small_root)).splitlines() if "Expand" in x]
     assert expand and not any("order_id" in x for x in expand)
+
+
+def test_repeat_purchases_are_counted_in_all_shuffle_partitions(spark, small_root):
+    from salesmart.plans import kpi
+
+    plan = _scans(kpi.kpi_repeat_purchase(spark, small_root))
+    parts = spark.conf.get("spark.sql.shuffle.partitions")
+    assert any("hashpartitioning(order_id" in x and f", {parts}), REPARTITION_BY_NUM" in x for x in plan.splitlines())
