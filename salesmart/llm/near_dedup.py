@@ -18,8 +18,9 @@ that aren't both linked with the hub can only be linked with each other
   compared if the counts known by then allow a link.  A document does so only under hubs
   that have half of its shingles; linked ones meet under several, with the same certainty
   as in the index; or
-* if both are smaller than the hub and lie mostly within it.  Such members are a new group
-  with a hub of its own.
+* if both are smaller than the hub and lie mostly within it.  If all but ``FEW`` such members
+  are connected, the others are compared with all of them; else they are a new group with a
+  hub of its own.
 
 (Otherwise what they have in common lies within the hub, and is too little already for a
 link with the hub.)  So the pairs of a large group of copies are never made.
@@ -41,6 +42,8 @@ from salesmart.llm.shingles import counted_shingles
 from salesmart.llm.text import blocks, flat_bytes, mix
 
 CHUNKS, CHUNK = 9, 4
+FEW = 64
+FILTER_BITS = 2**26
 _orders = np.random.default_rng(7).integers(0, 2**63, CHUNKS * CHUNK, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -95,6 +98,21 @@ def _compare(size: int, percent: int, batches: Iterator[pa.RecordBatch]) -> Iter
         yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(near), elements], [*kept.schema.names, "near", "outside"])
 
 
+def _among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``rows`` whose doc is in ``wanted``, and a few others.
+
+    Hashes of the wanted ones are bits in a table of at most 8 MB, so the rows, whole
+    texts, are dropped where they are read and not shuffled for a join.
+    """
+    place = F.pmod(F.xxhash64("doc"), F.lit(FILTER_BITS))
+    bits = wanted.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("bucket"))
+    bits = bits.agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
+    at = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = rows.join(F.broadcast(bits), F.bitmap_bucket_number(place) == F.col("bucket"))
+    return found.where(F.getbit(byte, (at % 8).cast("int")) == 1).select(*rows.columns)
+
+
 def _links(texts: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
     """(node, root) for all documents that have a link; root is the smallest one they are connected with.
 
@@ -103,10 +121,12 @@ def _links(texts: DataFrame, members: DataFrame, size: int, percent: int) -> Dat
     """
     kind = members.schema["head"].dataType.simpleString()
     links = roots = None
-    texts = stored(texts.join(members.select(F.col("head").alias("doc")).distinct(), "doc").groupBy("doc").agg(F.min("text").alias("text")))
+    texts = stored(_among(texts, members.select(F.col("head").alias("doc"))).groupBy("doc").agg(F.min("text").alias("text")))
 
     def compared(pairs: DataFrame) -> DataFrame:
-        both = pairs.join(texts.toDF("head", "text"), "head").join(texts.toDF("hub", "other"), "hub").select(*pairs.columns, "text", "other")
+        pairs = stored(pairs.distinct())
+        one, other = (_among(texts, pairs.select(F.col(x).alias("doc"))) for x in ("head", "hub"))
+        both = pairs.join(one.toDF("head", "text"), "head").join(other.toDF("hub", "other"), "hub").select(*pairs.columns, "text", "other")
         schema = ", ".join(f"{x} {kind if x in ('head', 'hub') else 'long'}" for x in pairs.columns)
         return both.mapInArrow(partial(_compare, size, percent), f"{schema}, near boolean, outside array<long>")
 
@@ -121,7 +141,7 @@ def _links(texts: DataFrame, members: DataFrame, size: int, percent: int) -> Dat
 
     while True:
         hubs = members.groupBy("grp").agg(F.max(F.struct("weight", "n", "head")).alias("x")).select("grp", F.col("x.head").alias("hub"), F.col("x.n").alias("hub_n"), F.col("x.weight").alias("hub_weight"))
-        found = stored(compared(members.join(hubs, "grp").where("head != hub").select("head", "n", "weight", "hub", "hub_n", "hub_weight").distinct()))
+        found = stored(compared(members.join(hubs, "grp").where("head != hub").select("head", "n", "weight", "hub", "hub_n", "hub_weight")))
         connected(found)
 
         close = 2 * F.size("outside") <= F.col("n")  # linked sets also meet under a hub that has half of each
@@ -141,12 +161,24 @@ def _links(texts: DataFrame, members: DataFrame, size: int, percent: int) -> Dat
         there = (F.col("a.main.hub") != F.col("b.main.hub")) | (F.col("a.hub") == F.col("a.main.hub")) | (F.col("a.main.hub_n") > F.greatest("a.n", "b.n"))
         apart = (F.col("a.root") != F.col("b.root")) & (F.col("a.head") > F.col("b.head"))
         pairs = finer.alias("a").join(finer.alias("b"), (F.col("a.grp") == F.col("b.grp")) & apart & there & possible)
-        more = compared(pairs.select(F.col("a.head").alias("head"), F.col("b.head").alias("hub")).distinct())
+        pairs = pairs.select(F.col("a.head").alias("head"), F.col("b.head").alias("hub"))
+
+        within = found.where((F.col("n") < F.col("hub_n")) & (100 * (F.col("n") - F.size("outside")) >= percent * F.col("n")))
+        within = placed(within.select("hub", "head", "n", "weight"))
+        others = within.groupBy("hub", "root").count().groupBy("hub").agg((F.sum("count") - F.max("count")).alias("others")).where("others > 0")
+        within = stored(within.join(others, "hub"))
+        few = within.where(F.col("others") <= FEW)
+        alike = 100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n")
+        inner = few.alias("a").join(few.alias("b"), (F.col("a.hub") == F.col("b.hub")) & apart & alike)
+        more = compared(pairs.union(inner.select("a.head", "b.head")))
         more = stored(more.where("near").select("head", "hub", "near"))
         if not more.isEmpty():
             connected(more)
 
-        within = placed(found.where((F.col("n") < F.col("hub_n")) & (100 * (F.col("n") - F.size("outside")) >= percent * F.col("n"))).drop("near", "outside", "hub_weight"))
+        within = within.where(F.col("others") > FEW)
+        if within.isEmpty():
+            return roots
+        within = placed(within.drop("root"))
         split = within.groupBy("hub").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most").select("hub")
         members = stored(within.join(split, "hub").select(F.xxhash64("hub").alias("grp"), "head", "n", "weight"))
         if members.isEmpty():

@@ -2,8 +2,10 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from salesmart.llm import near_dedup
+from salesmart.llm.components import components
 
 
 def shingles(text, size):
@@ -67,3 +69,24 @@ def test_repeated_rows_and_ids(spark):
     kept = sorted(map(tuple, near_dedup.drop_near_copies(docs).collect()), key=str)
     assert kept == sorted([(1, one), (2, two), (3, None), (None, "")], key=str)
     assert near_dedup.drop_near_copies(docs.where("false")).count() == 0
+
+
+def test_passages_of_one_text_are_compared_in_one_round(spark, monkeypatch):
+    draw = np.random.default_rng(3)
+    words = [f"w{x}" for x in range(160)]
+    texts = {0: " ".join(words)}
+    for start in range(0, 60, 6):  # made-up passages, each linked with none or a few others
+        for copy in range(2):
+            texts[len(texts)] = edited(draw, words[start : start + 100], copy, 50)
+    rounds = []
+    monkeypatch.setattr(near_dedup, "components", lambda links: rounds.append(1) or components(links))
+    docs = spark.createDataFrame([*texts.items()], "doc_id long, text string")
+    found = {x.doc_id: x.component_id for x in near_dedup.near_groups(docs, 4, 80).collect()}
+    assert found == brute_groups(texts, 4, 80)
+    assert len(rounds) <= 2
+
+
+def test_filter_keeps_all_wanted_rows_and_few_others(spark):
+    rows = spark.range(20000).select(F.col("id").alias("doc"), F.col("id").cast("string").alias("text"))
+    found = {x.doc for x in near_dedup._among(rows, rows.where("doc % 10 = 0")).collect()}
+    assert found >= set(range(0, 20000, 10)) and len(found) < 2050
