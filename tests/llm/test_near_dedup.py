@@ -73,11 +73,11 @@ def test_repeated_rows_and_ids(spark):
 
 def test_passages_of_one_text_are_compared_in_one_round(spark, monkeypatch):
     draw = np.random.default_rng(3)
-    words = [f"w{x}" for x in range(160)]
+    words = [f"w{x}" for x in range(400)]
     texts = {0: " ".join(words)}
-    for start in range(0, 60, 6):  # made-up passages, each linked with none or a few others
+    for length in (310, 240, 187, 145, 113, 88, 68):  # made-up passages, each within the longer ones and linked with its copy only
         for copy in range(2):
-            texts[len(texts)] = edited(draw, words[start : start + 100], copy, 50)
+            texts[len(texts)] = edited(draw, words[:length], copy, 50)
     rounds = []
     monkeypatch.setattr(near_dedup, "components", lambda links: rounds.append(1) or components(links))
     docs = spark.createDataFrame([*texts.items()], "doc_id long, text string")
