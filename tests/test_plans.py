@@ -65,3 +65,14 @@ def test_repeat_purchases_are_counted_in_all_shuffle_partitions(spark, small_roo
     plan = _scans(kpi.kpi_repeat_purchase(spark, small_root))
     parts = spark.conf.get("spark.sql.shuffle.partitions")
     assert any("hashpartitioning(order_id" in x and f", {parts}), REPARTITION_BY_NUM" in x for x in plan.splitlines())
+
+
+def test_tasks_that_find_first_sales_do_not_grow_with_the_table(spark, small_root, monkeypatch):
+    from salesmart.operators import clean
+    from salesmart.plans import kpi
+
+    rows = spark.read.parquet(f"{small_root}/fact_sales.parquet").count()
+    monkeypatch.setattr(clean, "ROWS_PER_TASK", 100, raising=False)
+    plan = _scans(kpi.kpi_repeat_purchase(spark, small_root))
+    parts = -(-rows // 100)
+    assert any("hashpartitioning(order_id" in x and f", {parts}), REPARTITION_BY_NUM" in x for x in plan.splitlines())
